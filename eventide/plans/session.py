@@ -1,0 +1,24 @@
+"""Session-level helpers: the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from eventide.sources.reports import shared_dir
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of this session's context.
+
+    A cluster names it in ``spark.checkpoint.dir``; only when it is not set
+    anywhere is a folder under the warehouse used.
+    """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = f"{shared_dir(spark)}/_checkpoints"
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir() or folder
