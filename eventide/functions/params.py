@@ -56,15 +56,20 @@ def has_param_like(key: str, *patterns: str, params: str = "event_params") -> Co
 
     Matching is case-sensitive and ``_`` matches any one character. Several
     patterns are alternatives. Never NULL: a missing list or value is False.
+    Only the key and string slots are zipped and scanned, so Parquet reads no
+    other parameter slot for the test.
     """
     if not patterns:
         raise ValueError("at least one LIKE pattern is required")
+    entries = F.arrays_zip(
+        F.col(f"{params}.key").alias("key"), F.col(f"{params}.value.string_value").alias("text")
+    )
 
     def matches(entry: Column) -> Column:
-        text = entry["value"]["string_value"]
+        text = entry["text"]
         hit = text.like(patterns[0])
         for pattern in patterns[1:]:
             hit = hit | text.like(pattern)
         return (entry["key"] == F.lit(key)) & F.coalesce(hit, F.lit(False))
 
-    return F.coalesce(F.exists(F.col(params), matches), F.lit(False))
+    return F.coalesce(F.exists(entries, matches), F.lit(False))

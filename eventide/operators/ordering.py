@@ -67,9 +67,10 @@ def top_k(rows: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
 def trim_leading_days(series: DataFrame, day: str = "date", days: int = 2) -> DataFrame:
     """Drop the ``days`` earliest days present in a daily series.
 
-    The earliest days are found with a top-k of ``days`` rows and removed with
-    a broadcast anti join, so the series itself is never gathered in one task.
-    With ``days`` days or fewer the result is empty.
+    A daily series holds at most one row per calendar day, so numbering its
+    rows in one ordered window is bounded by the calendar, not by the data;
+    the series is evaluated once. With ``days`` days or fewer the result is
+    empty.
     """
-    earliest = series.select(day).orderBy(F.col(day).asc()).limit(days)
-    return series.join(F.broadcast(earliest), on=day, how="left_anti")
+    numbered = series.withColumn("_day_number", F.row_number().over(Window.orderBy(F.col(day))))
+    return numbered.where(F.col("_day_number") > days).drop("_day_number")

@@ -61,28 +61,22 @@ def is_banner_hit() -> Column:
     )
 
 
-def event_facts(events: DataFrame, tz: str) -> DataFrame:
-    """Per event: the fields the reports group by, derived once.
-
-    Labels and amounts are only computed for the event names that carry them;
-    for other rows they are NULL and cost one comparison.
-    """
+def _fact_columns(tz: str) -> dict[str, Column]:
     name = F.col("event_name")
     text = content()
     search_op = is_search_operation()
     banner_hit = is_banner_hit()
-    return events.select(
-        name.alias("event_name"),
-        F.col("platform"),
-        local_date("event_timestamp", tz).alias("day"),
-        F.col("event_date").isNotNull().alias("dated"),
-        F.col("user_pseudo_id").isNotNull().alias("user_known"),
-        F.when(name.isin(list(HOME_CLICKS)), home_click_category(name, text)).alias("category"),
-        F.when(search_op, search_source(text)).alias("source"),
-        F.when(banner_hit, extract_topic(text)).alias("topic"),
-        F.when(banner_hit, banner_store(text)).alias("store"),
-        F.when(name == F.lit(PURCHASE), purchase_amount()).alias("amount"),
-    )
+    return {
+        "event_name": name,
+        "platform": F.col("platform"),
+        "day": local_date("event_timestamp", tz),
+        "dated": F.col("event_date").isNotNull(),
+        "category": F.when(name.isin(list(HOME_CLICKS)), home_click_category(name, text)),
+        "source": F.when(search_op, search_source(text)),
+        "topic": F.when(banner_hit, extract_topic(text)),
+        "store": F.when(banner_hit, banner_store(text)),
+        "amount": F.when(name == F.lit(PURCHASE), purchase_amount()),
+    }
 
 
 SUMMARY_KEYS = (
@@ -90,7 +84,6 @@ SUMMARY_KEYS = (
     "platform",
     "day",
     "dated",
-    "user_known",
     "category",
     "source",
     "topic",
@@ -98,17 +91,35 @@ SUMMARY_KEYS = (
 )
 
 
-def event_summary(events: DataFrame, tz: str) -> DataFrame:
+def event_facts(events: DataFrame, tz: str, keys: tuple[str, ...] = SUMMARY_KEYS) -> DataFrame:
+    """Per event: the fields the reports group by, derived once, plus ``amount``.
+
+    Only ``keys`` are derived, so a job reads just the columns (and parameter
+    slots) its fields need. Labels and amounts are only computed for the
+    event names that carry them; for other rows they are NULL.
+    """
+    unknown = [k for k in keys if k not in SUMMARY_KEYS]
+    if unknown:
+        raise ValueError(f"unknown summary keys {unknown}")
+    columns = _fact_columns(tz)
+    wanted = list(dict.fromkeys(("event_name",) + tuple(keys)))
+    return events.select(*[columns[k].alias(k) for k in wanted], columns["amount"].alias("amount"))
+
+
+def event_summary(
+    events: DataFrame, tz: str, keys: tuple[str, ...] = SUMMARY_KEYS
+) -> DataFrame:
     """Counts and revenue per day, event name, platform and label.
 
-    This is the one aggregate every report but first launches is read from.
-    Its size is set by days x names x platforms x labels, independent of the
-    number of events, and the partial aggregate combines each task's rows
-    before the shuffle. ``rows`` counts events (repeated rows count) and
-    ``amount`` sums the purchase amounts (NULL when none).
+    This is the one aggregate every report but first launches is read from;
+    a report needs only some of the ``keys`` and a stand-alone job groups by
+    just those. Its size is set by days x names x platforms x labels,
+    independent of the number of events, and the partial aggregate combines
+    each task's rows before the shuffle. ``rows`` counts events (repeated
+    rows count) and ``amount`` sums the purchase amounts (NULL when none).
     """
-    return (
-        event_facts(events, tz)
-        .groupBy(*SUMMARY_KEYS)
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
+    facts = event_facts(events, tz, keys)
+    group = [c for c in facts.columns if c != "amount"]
+    return facts.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
     )

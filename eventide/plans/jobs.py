@@ -64,8 +64,8 @@ def _named(spark, data_dir, start, end, *names: str) -> DataFrame:
     return _events(spark, data_dir, start, end).where(filters.name_in(*names))
 
 
-def _summary(spark, data_dir, start, end, tz, *names: str) -> DataFrame:
-    return event_summary(_named(spark, data_dir, start, end, *names), tz)
+def _summary(spark, data_dir, start, end, tz, names: tuple[str, ...], keys: tuple[str, ...]) -> DataFrame:
+    return event_summary(_named(spark, data_dir, start, end, *names), tz, keys)
 
 
 def _day(tz: str) -> Column:
@@ -313,7 +313,7 @@ def count_pivot(spark: SparkSession, data_dir: str, start: Date = None, end: Dat
 
 def count_by_keys(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Clicks per banner (topic, store) pair, every pair."""
-    return reports.banner_pairs(_summary(spark, data_dir, start, end, tz, BANNER_CLICK))
+    return reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
 
 
 def daily_sum(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
@@ -335,7 +335,7 @@ def row_totals(spark: SparkSession, data_dir: str, start: Date = None, end: Date
 
 def column_totals(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Recorded search operations per platform over all methods."""
-    table = reports.recorded_searches(_summary(spark, data_dir, start, end, tz, UI_OPERATION))
+    table = reports.recorded_searches(_summary(spark, data_dir, start, end, tz, (UI_OPERATION,), ("platform", "source")))
     return aggregates.column_totals(table, "platform", "searches", "total")
 
 
@@ -374,12 +374,7 @@ def duplicate_events(spark: SparkSession, data_dir: str, start: Date = None, end
 def align_series(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Daily first launches beside daily sessions, on the sessions' days."""
     sessions = _named(spark, data_dir, start, end, SESSION_START)
-    summary = event_summary(sessions, tz)
-    aligned = joins.align_series(
-        reports.session_days(summary), reports.first_launch_days(sessions, tz), "date",
-        {"first_launches": 0},
-    )
-    return aligned.select("date", "sessions", F.col("first_launches").cast("long"))
+    return reports.session_series(reports.user_day_sessions(sessions, tz)).select("date", "sessions", "first_launches")
 
 
 def join_daily_revenue(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
@@ -391,7 +386,7 @@ def join_daily_revenue(spark: SparkSession, data_dir: str, start: Date = None, e
 
 def rate_per_baseline(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Each shopping event's count per session start of the same platform."""
-    summary = _summary(spark, data_dir, start, end, tz, *SHOPPING_EVENTS, SESSION_START)
+    summary = _summary(spark, data_dir, start, end, tz, (*SHOPPING_EVENTS, SESSION_START), reports.KEYS["events_per_session"])
     counts = reports.platform_event_counts(summary, SHOPPING_EVENTS)
     return joins.rate_per_baseline(
         counts, reports.platform_sessions(summary), "platform", "events", "sessions", "rate"
@@ -400,13 +395,13 @@ def rate_per_baseline(spark: SparkSession, data_dir: str, start: Date = None, en
 
 def residual_count(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Keyboard searches per platform: search events minus recorded operations."""
-    summary = _summary(spark, data_dir, start, end, tz, SEARCH, UI_OPERATION)
+    summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
     return reports.keyboard_searches(summary).select("platform", "searches", "recorded", "keyboard")
 
 
 def percent_of_baseline(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Each home-click category's clicks as a percentage of all session starts."""
-    summary = _summary(spark, data_dir, start, end, tz, *HOME_CLICKS, SESSION_START)
+    summary = _summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
     clicks = summary.where(
         filters.name_in(*HOME_CLICKS) & F.col("platform").isNotNull() & F.col("category").isNotNull()
     ).groupBy("category").agg(F.sum("rows").cast("long").alias("clicks"))
@@ -429,13 +424,13 @@ def select_slice(spark: SparkSession, data_dir: str, start: Date = None, end: Da
 
 def share_within_group(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Each search method's unrounded share of its platform, keyboard included."""
-    methods = reports.search_methods(_summary(spark, data_dir, start, end, tz, SEARCH, UI_OPERATION))
+    methods = reports.search_methods(_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"]))
     return windows.share_within_group(methods, "platform", "searches", "share")
 
 
 def append_labelled_row(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Recorded search methods with the keyboard remainder row under them."""
-    summary = _summary(spark, data_dir, start, end, tz, SEARCH, UI_OPERATION)
+    summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
     keyboard = reports.keyboard_searches(summary).select(
         "platform", F.lit(reports.KEYBOARD).alias("source"), F.col("keyboard").alias("searches")
     )
@@ -447,13 +442,13 @@ def append_labelled_row(spark: SparkSession, data_dir: str, start: Date = None,
 
 def sort_rows(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Every banner pair with its place by clicks, largest first."""
-    pairs = reports.banner_pairs(_summary(spark, data_dir, start, end, tz, BANNER_CLICK))
+    pairs = reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
     return ordering.sort_rows(pairs, reports.banner_order(), "place")
 
 
 def top_k(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE, k: int = 10) -> DataFrame:
     """The ``k`` banner topics with most clicks over all stores."""
-    pairs = reports.banner_pairs(_summary(spark, data_dir, start, end, tz, BANNER_CLICK))
+    pairs = reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
     topics = pairs.groupBy("topic").agg(F.sum("clicks").cast("long").alias("clicks"))
     return ordering.top_k(topics, k, [F.col("clicks").desc(), F.col("topic").asc()])
 
@@ -467,7 +462,7 @@ def trim_leading_days(spark: SparkSession, data_dir: str, start: Date = None, en
 
 
 def _daily_purchases(spark, data_dir, start, end, tz) -> DataFrame:
-    return reports.daily_purchases(_summary(spark, data_dir, start, end, tz, PURCHASE, SESSION_START))
+    return reports.daily_purchases(_summary(spark, data_dir, start, end, tz, (PURCHASE, SESSION_START), reports.KEYS["daily_purchases"]))
 
 
 def format_metrics(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
@@ -495,26 +490,25 @@ def date_labels(spark: SparkSession, data_dir: str, start: Date = None, end: Dat
 
 def daily_sessions(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Sessions and in-range first launches per day, minus the two earliest days; stored."""
-    sessions = _named(spark, data_dir, start, end, SESSION_START)
-    report = reports.daily_sessions(event_summary(sessions, tz), sessions, tz)
+    report = reports.daily_sessions(_named(spark, data_dir, start, end, SESSION_START), tz)
     return sinks.write_report(report, "daily_sessions")
 
 
 def home_marketing(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Home clicks by category and platform with their share of sessions; stored."""
-    summary = _summary(spark, data_dir, start, end, tz, *HOME_CLICKS, SESSION_START)
+    summary = _summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
     return sinks.write_report(reports.home_marketing(summary), "home_marketing")
 
 
 def events_per_session(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Shopping actions per session by platform; stored."""
-    summary = _summary(spark, data_dir, start, end, tz, *reports.SESSION_ACTIONS, SESSION_START)
+    summary = _summary(spark, data_dir, start, end, tz, (*reports.SESSION_ACTIONS, SESSION_START), reports.KEYS["events_per_session"])
     return sinks.write_report(reports.events_per_session(summary), "events_per_session")
 
 
 def search_source_mix(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """How searches were entered per platform, keyboard as the remainder; stored."""
-    summary = _summary(spark, data_dir, start, end, tz, SEARCH, UI_OPERATION)
+    summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
     return sinks.write_report(reports.search_source_mix(summary), "search_source_mix")
 
 
@@ -532,23 +526,21 @@ def daily_purchases_unbounded_sessions(spark: SparkSession, data_dir: str, start
     start, end = _window(start, end)
     purchases = filters.name_in(PURCHASE) & F.col("shard_date").between(F.lit(start), F.lit(end))
     rows = _export(spark, data_dir).where(purchases | filters.name_in(SESSION_START))
-    report = reports.daily_purchases(event_summary(rows, tz))
+    report = reports.daily_purchases(event_summary(rows, tz, reports.KEYS["daily_purchases"]))
     return sinks.write_report(report, "daily_purchases_unbounded_sessions")
 
 
 def top_banners(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """The 30 most-clicked home banner (topic, store) pairs; stored."""
-    summary = _summary(spark, data_dir, start, end, tz, BANNER_CLICK)
+    summary = _summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"])
     return sinks.write_report(reports.top_banners(summary), "top_banners")
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Daily dashboard row: sessions and first launches beside orders, conversion, revenue."""
-    sessions = _named(spark, data_dir, start, end, SESSION_START, PURCHASE)
-    summary = event_summary(sessions, tz)
-    return reports.daily_kpis(
-        reports.daily_sessions(summary, sessions, tz), reports.daily_purchases(summary)
-    )
+    rows = _named(spark, data_dir, start, end, SESSION_START, PURCHASE)
+    summary = event_summary(rows, tz, reports.KEYS["daily_purchases"])
+    return reports.daily_kpis(reports.daily_sessions(rows, tz), reports.daily_purchases(summary))
 
 
 def write_report(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:

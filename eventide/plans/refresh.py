@@ -36,7 +36,7 @@ REPORT_EVENTS = tuple(dict.fromkeys((SESSION_START, UI_OPERATION) + HOME_CLICKS
 Builder = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 BUILDERS: dict[str, Builder] = {
-    "daily_sessions": lambda summary, events, tz: reports.daily_sessions(summary, events, tz),
+    "daily_sessions": lambda summary, events, tz: reports.daily_sessions(events, tz),
     "home_marketing": lambda summary, events, tz: reports.home_marketing(summary),
     "events_per_session": lambda summary, events, tz: reports.events_per_session(summary),
     "search_source_mix": lambda summary, events, tz: reports.search_source_mix(summary),

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.dates import local_date
 from eventide.functions.formatting import round_half_even
 from eventide.operators.filters import name_in
-from eventide.operators.joins import align_series, rate_per_baseline, residual_count
-from eventide.operators.aggregates import column_totals, first_per_key
+from eventide.operators.joins import rate_per_baseline, residual_count
+from eventide.operators.aggregates import column_totals
 from eventide.operators.ordering import top_k, trim_leading_days
 from eventide.operators.sets import append_labelled_row
 from eventide.operators.windows import share_within_group
@@ -32,6 +32,15 @@ from eventide.plans.events import (
 SESSION_ROW = "Session Start"
 KEYBOARD = "keyboard"
 DISPLAY_PLATFORMS = {"android": "ANDROID", "ios": "IOS"}
+
+# Summary keys each report reads.
+KEYS = {
+    "home_marketing": ("platform", "category"),
+    "events_per_session": ("platform", "dated"),
+    "search_source_mix": ("platform", "dated", "source"),
+    "daily_purchases": ("day",),
+    "top_banners": ("topic", "store"),
+}
 TOP_BANNERS = 30
 LEADING_DAYS_DROPPED = 2
 
@@ -49,38 +58,45 @@ def banner_order() -> list[Column]:
 # ---------------------------------------------------------------- sessions
 
 
-def session_days(summary: DataFrame) -> DataFrame:
-    """Session starts with a known user per day (repeated rows count)."""
-    rows = summary.where(name_in(SESSION_START) & F.col("user_known"))
-    return rows.groupBy(F.col("day").alias("date")).agg(_sum_rows().alias("sessions"))
+def user_day_sessions(events: DataFrame, tz: str) -> DataFrame:
+    """Session starts with a known user per (user, day), with the day's earliest time.
+
+    The grouping key includes the day, so the rows of one very active device
+    (an automated test device, say) spread over as many tasks as it has days,
+    and the partial aggregate has already combined them inside each task.
+    """
+    sessions = events.where(name_in(SESSION_START) & F.col("user_pseudo_id").isNotNull())
+    return sessions.groupBy("user_pseudo_id", local_date("event_timestamp", tz).alias("date")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.min("event_timestamp").alias("first_ts")
+    )
 
 
-def first_launch_days(events: DataFrame, tz: str) -> DataFrame:
-    """Users per day whose earliest session start in the given rows is on that day.
+def session_series(user_days: DataFrame) -> DataFrame:
+    """Per day: session starts with a known user, and users first seen that day.
 
-    One aggregate per user (map-side combined, so a hot test device is one
-    row per task), then a count per day.
+    A user's first day is the day holding their earliest session start among
+    the given rows, so it depends on where the range starts. The flag is set
+    with a window over each user's days (a handful of rows per user), so the
+    per-day totals come out of one pass. Days without a new user have 0.
     """
-    sessions = events.where(name_in(SESSION_START)).select("user_pseudo_id", "event_timestamp")
-    firsts = first_per_key(sessions, "user_pseudo_id", "event_timestamp", "first_ts")
-    return firsts.groupBy(local_date("first_ts", tz).alias("date")).agg(
-        F.count(F.lit(1)).alias("first_launches")
+    earliest = F.min("first_ts").over(Window.partitionBy("user_pseudo_id"))
+    flagged = user_days.withColumn("is_first", F.col("first_ts") == earliest)
+    return flagged.groupBy("date").agg(
+        F.sum("sessions").cast("long").alias("sessions"),
+        F.count_if(F.col("is_first")).cast("long").alias("first_launches"),
     )
 
 
-def daily_sessions(summary: DataFrame, events: DataFrame, tz: str) -> DataFrame:
+def daily_sessions(events: DataFrame, tz: str) -> DataFrame:
     """Sessions and in-range first launches per day, minus the two earliest days.
 
-    First launches are assigned before the trim, so a user first seen on a
-    dropped day is never new later.
+    ``events`` are the range's rows. First launches are assigned before the
+    trim, so a user first seen on a dropped day is never new later. The range
+    is scanned once.
     """
-    aligned = align_series(
-        session_days(summary), first_launch_days(events, tz), "date", {"first_launches": 0}
-    )
-    trimmed = trim_leading_days(aligned, "date", LEADING_DAYS_DROPPED)
-    return trimmed.select(
-        "date", F.col("first_launches").cast("long").alias("first_launches"), "sessions"
-    )
+    series = session_series(user_day_sessions(events, tz))
+    trimmed = trim_leading_days(series, "date", LEADING_DAYS_DROPPED)
+    return trimmed.select("date", "first_launches", "sessions")
 
 
 # ---------------------------------------------------------- home marketing
