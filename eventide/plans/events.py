@@ -91,23 +91,26 @@ SUMMARY_KEYS = (
 )
 
 
-def event_facts(events: DataFrame, tz: str, keys: tuple[str, ...] = SUMMARY_KEYS) -> DataFrame:
-    """Per event: the fields the reports group by, derived once, plus ``amount``.
+def event_facts(
+    events: DataFrame, tz: str, keys: tuple[str, ...] = SUMMARY_KEYS, amount: bool = True
+) -> DataFrame:
+    """Per event: the fields the reports group by, derived once, and the amount.
 
-    Only ``keys`` are derived, so a job reads just the columns (and parameter
-    slots) its fields need. Labels and amounts are only computed for the
-    event names that carry them; for other rows they are NULL.
+    Only ``keys`` (and ``amount`` when asked for) are derived, so a job reads
+    just the columns and parameter slots its fields need. Labels and amounts
+    are only computed for the event names that carry them; for other rows
+    they are NULL.
     """
     unknown = [k for k in keys if k not in SUMMARY_KEYS]
     if unknown:
         raise ValueError(f"unknown summary keys {unknown}")
     columns = _fact_columns(tz)
-    wanted = list(dict.fromkeys(("event_name",) + tuple(keys)))
-    return events.select(*[columns[k].alias(k) for k in wanted], columns["amount"].alias("amount"))
+    wanted = list(dict.fromkeys(("event_name",) + tuple(keys))) + (["amount"] if amount else [])
+    return events.select(*[columns[k].alias(k) for k in wanted])
 
 
 def event_summary(
-    events: DataFrame, tz: str, keys: tuple[str, ...] = SUMMARY_KEYS
+    events: DataFrame, tz: str, keys: tuple[str, ...] = SUMMARY_KEYS, amount: bool = True
 ) -> DataFrame:
     """Counts and revenue per day, event name, platform and label.
 
@@ -118,8 +121,9 @@ def event_summary(
     each task's rows before the shuffle. ``rows`` counts events (repeated
     rows count) and ``amount`` sums the purchase amounts (NULL when none).
     """
-    facts = event_facts(events, tz, keys)
+    facts = event_facts(events, tz, keys, amount)
     group = [c for c in facts.columns if c != "amount"]
-    return facts.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
-    )
+    measures = [F.count(F.lit(1)).alias("rows")]
+    if amount:
+        measures.append(F.sum("amount").alias("amount"))
+    return facts.groupBy(*group).agg(*measures)

@@ -64,8 +64,25 @@ def _named(spark, data_dir, start, end, *names: str) -> DataFrame:
     return _events(spark, data_dir, start, end).where(filters.name_in(*names))
 
 
-def _summary(spark, data_dir, start, end, tz, names: tuple[str, ...], keys: tuple[str, ...]) -> DataFrame:
-    return event_summary(_named(spark, data_dir, start, end, *names), tz, keys)
+def _summary(
+    spark, data_dir, start, end, tz, names: tuple[str, ...], keys: tuple[str, ...],
+    amount: bool = False,
+) -> DataFrame:
+    return event_summary(_named(spark, data_dir, start, end, *names), tz, keys, amount)
+
+
+def _store_from_summary(summary: DataFrame, build, name: str) -> DataFrame:
+    """Build a report from ``summary`` and replace its stored table.
+
+    The summary is small (days x names x platforms x labels) and a report
+    reads it in several branches; it is kept in memory for the write so the
+    range is scanned once, and released afterwards.
+    """
+    summary = summary.persist()
+    try:
+        return sinks.write_report(build(summary), name)
+    finally:
+        summary.unpersist()
 
 
 def _day(tz: str) -> Column:
@@ -462,7 +479,7 @@ def trim_leading_days(spark: SparkSession, data_dir: str, start: Date = None, en
 
 
 def _daily_purchases(spark, data_dir, start, end, tz) -> DataFrame:
-    return reports.daily_purchases(_summary(spark, data_dir, start, end, tz, (PURCHASE, SESSION_START), reports.KEYS["daily_purchases"]))
+    return reports.daily_purchases(_summary(spark, data_dir, start, end, tz, (PURCHASE, SESSION_START), reports.KEYS["daily_purchases"], True))
 
 
 def format_metrics(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
@@ -497,19 +514,19 @@ def daily_sessions(spark: SparkSession, data_dir: str, start: Date = None, end:
 def home_marketing(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Home clicks by category and platform with their share of sessions; stored."""
     summary = _summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
-    return sinks.write_report(reports.home_marketing(summary), "home_marketing")
+    return _store_from_summary(summary, reports.home_marketing, "home_marketing")
 
 
 def events_per_session(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Shopping actions per session by platform; stored."""
     summary = _summary(spark, data_dir, start, end, tz, (*reports.SESSION_ACTIONS, SESSION_START), reports.KEYS["events_per_session"])
-    return sinks.write_report(reports.events_per_session(summary), "events_per_session")
+    return _store_from_summary(summary, reports.events_per_session, "events_per_session")
 
 
 def search_source_mix(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """How searches were entered per platform, keyboard as the remainder; stored."""
     summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
-    return sinks.write_report(reports.search_source_mix(summary), "search_source_mix")
+    return _store_from_summary(summary, reports.search_source_mix, "search_source_mix")
 
 
 def daily_purchases(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
@@ -526,7 +543,7 @@ def daily_purchases_unbounded_sessions(spark: SparkSession, data_dir: str, start
     start, end = _window(start, end)
     purchases = filters.name_in(PURCHASE) & F.col("shard_date").between(F.lit(start), F.lit(end))
     rows = _export(spark, data_dir).where(purchases | filters.name_in(SESSION_START))
-    report = reports.daily_purchases(event_summary(rows, tz, reports.KEYS["daily_purchases"]))
+    report = reports.daily_purchases(event_summary(rows, tz, reports.KEYS["daily_purchases"], True))
     return sinks.write_report(report, "daily_purchases_unbounded_sessions")
 
 
@@ -539,7 +556,7 @@ def top_banners(spark: SparkSession, data_dir: str, start: Date = None, end: Dat
 def daily_kpis(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
     """Daily dashboard row: sessions and first launches beside orders, conversion, revenue."""
     rows = _named(spark, data_dir, start, end, SESSION_START, PURCHASE)
-    summary = event_summary(rows, tz, reports.KEYS["daily_purchases"])
+    summary = event_summary(rows, tz, reports.KEYS["daily_purchases"], True)
     return reports.daily_kpis(reports.daily_sessions(rows, tz), reports.daily_purchases(summary))
 
 

@@ -57,7 +57,7 @@ def build_reports(
     if unknown:
         raise ValueError(f"unknown reports {unknown}")
     ensure_checkpoint_dir(events.sparkSession)
-    summary = event_summary(events.where(name_in(*REPORT_EVENTS)), tz).checkpoint()
+    summary = event_summary(events.where(name_in(*REPORT_EVENTS)), tz, amount=True).checkpoint()
     return {name: BUILDERS[name](summary, events, tz) for name in names}
 
 
