@@ -636,3 +636,40 @@ def stream_top_banners(spark: SparkSession, data_dir: str, start: Date = None, e
         spark, data_dir, cfg.EVENTS_TABLE, "stream_top_banners", start, end, tz,
         streams.top_banners_stream, _banners_schema(),
     )
+
+
+# ------------------------------------------------------------ data checks
+
+
+def purchase_currencies(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+    """Purchases and summed amounts per day and recorded currency text.
+
+    Revenue adds every amount whatever its currency; this shows how much of
+    a day's revenue is recorded in another currency or in another spelling.
+    """
+    rows = _named(spark, data_dir, start, end, PURCHASE).select(
+        dates.local_date("event_timestamp", tz).alias("date"),
+        params.event_param("currency").alias("currency"),
+        amounts.purchase_amount().alias("amount"),
+    )
+    return rows.groupBy("date", "currency").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).cast("double").alias("amount"),
+    )
+
+
+def top_devices(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, k: int = 10) -> DataFrame:
+    """The ``k`` devices with the most events in the range and their share of all events.
+
+    An automated test device shows up here with a share far above any user.
+    Counting is a partial aggregate per device, so the heaviest device costs
+    one row per task before the shuffle; the share divides by a one-row total.
+    """
+    rows = _events(spark, data_dir, start, end)
+    total = rows.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    devices = aggregates.count_by_keys(rows.where(F.col("user_pseudo_id").isNotNull()), ["user_pseudo_id"], "events")
+    top = ordering.top_k(devices, k, [F.col("events").desc(), F.col("user_pseudo_id").asc()])
+    return top.select(
+        "user_pseudo_id", "events",
+        (F.col("events") / total * F.lit(100.0)).cast("double").alias("share_pct"),
+    )
