@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import amounts, dates, formatting, params, rules, text
@@ -85,20 +85,20 @@ def _store_from_summary(summary: DataFrame, build, name: str) -> DataFrame:
         summary.unpersist()
 
 
-def _day(tz: str) -> Column:
-    return dates.local_date("event_timestamp", tz).alias("day")
-
-
 # ------------------------------------------------------------ raw extracts
 
 
-def session_start_times(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def session_start_times(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """User and time of every session start in the range."""
     rows = _named(spark, data_dir, start, end, SESSION_START)
     return rows.select(F.col("user_pseudo_id").alias("id"), F.col("event_timestamp").alias("ts"))
 
 
-def home_click_contents(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def home_click_contents(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Every home-screen click with platform, time and content text."""
     rows = _named(spark, data_dir, start, end, *HOME_CLICKS)
     return rows.select(
@@ -107,13 +107,17 @@ def home_click_contents(spark: SparkSession, data_dir: str, start: Date = None,
     )
 
 
-def sessions_by_platform(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def sessions_by_platform(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Session starts per platform; a missing platform is its own group."""
     rows = _named(spark, data_dir, start, end, SESSION_START)
     return aggregates.count_by_platform(rows).select("count", "platform")
 
 
-def search_operations(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def search_operations(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """UI operations recording a search method, with platform and content."""
     rows = filters.filter_param_like(
         _named(spark, data_dir, start, end, UI_OPERATION), "content", SEARCH_USE_PATTERN
@@ -121,13 +125,17 @@ def search_operations(spark: SparkSession, data_dir: str, start: Date = None, en
     return rows.select("platform", content().alias("content"))
 
 
-def shopping_events(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def shopping_events(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Date text, name and platform of shopping events and session starts."""
     rows = _named(spark, data_dir, start, end, *SHOPPING_EVENTS, SESSION_START)
     return rows.select(F.col("event_date").alias("date"), F.col("event_name").alias("event"), "platform")
 
 
-def purchase_amount_candidates(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def purchase_amount_candidates(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Every purchase with the four slots its amount may be recorded in."""
     rows = _named(spark, data_dir, start, end, PURCHASE)
     return rows.select(
@@ -140,13 +148,17 @@ def purchase_amount_candidates(spark: SparkSession, data_dir: str, start: Date =
     )
 
 
-def sessions_and_purchases(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def sessions_and_purchases(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Name and time of every session start and purchase in the range."""
     rows = _named(spark, data_dir, start, end, SESSION_START, PURCHASE)
     return rows.select(F.col("event_name").alias("event"), F.col("event_timestamp").alias("time"))
 
 
-def banner_click_contents(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def banner_click_contents(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Banner clicks whose content names a banner, with time, platform and content."""
     rows = filters.filter_param_like(
         _named(spark, data_dir, start, end, BANNER_CLICK), "content", BANNER_PATTERN
@@ -157,17 +169,23 @@ def banner_click_contents(spark: SparkSession, data_dir: str, start: Date = None
 # ------------------------------------------------------ scans and projections
 
 
-def scan_shards(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def scan_shards(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """The range's daily shards as one table with the declared event schema."""
     return _events(spark, data_dir, start, end)
 
 
-def trailing_window(spark: SparkSession, data_dir: str, end: Date = None, days: int = cfg.REPORT_DAYS) -> DataFrame:
+def trailing_window(
+    spark: SparkSession, data_dir: str, end: Date = None, days: int = cfg.REPORT_DAYS,
+) -> DataFrame:
     """The trailing ``days`` daily shards ending at ``end``."""
     return sources.trailing_window(_export(spark, data_dir), end or cfg.TRAILING_WINDOW_END, days)
 
 
-def project_events(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def project_events(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Event fields selected and renamed for downstream reports."""
     return _events(spark, data_dir, start, end).select(
         F.col("event_name").alias("event"), "platform",
@@ -175,7 +193,9 @@ def project_events(spark: SparkSession, data_dir: str, start: Date = None, end:
     )
 
 
-def filter_events(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def filter_events(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Cart and checkout steps on iOS, and purchases on any platform."""
     steps = filters.name_in("add_to_cart", "begin_check", "checkout_progress")
     condition = (steps & (F.col("platform") == F.lit("IOS"))) | filters.name_in(PURCHASE)
@@ -183,7 +203,9 @@ def filter_events(spark: SparkSession, data_dir: str, start: Date = None, end: D
     return rows.select("event_name", "platform", "user_pseudo_id", "event_timestamp")
 
 
-def event_param(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def event_param(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Every event with its first ``content`` text and ``ga_session_id``."""
     return _events(spark, data_dir, start, end).select(
         "event_name", "event_timestamp", "user_pseudo_id",
@@ -192,14 +214,18 @@ def event_param(spark: SparkSession, data_dir: str, start: Date = None, end: Dat
     )
 
 
-def event_param_strict(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def event_param_strict(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Every event's ``content`` text; the job fails if an event repeats the key."""
     return _events(spark, data_dir, start, end).select(
         "event_name", "event_timestamp", params.strict_event_param("content").alias("content")
     )
 
 
-def filter_param_like(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def filter_param_like(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Events whose search term mentions coupons or F-coins."""
     rows = filters.filter_param_like(
         _events(spark, data_dir, start, end), "search_term", "%折價券%", "%f幣%"
@@ -210,26 +236,35 @@ def filter_param_like(spark: SparkSession, data_dir: str, start: Date = None, en
     )
 
 
-def explode_params(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def explode_params(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """One row per event parameter with its place in the list."""
     return filters.explode_params(
         _events(spark, data_dir, start, end), ["event_name", "event_timestamp", "user_pseudo_id"]
     )
 
 
-def drop_incomplete(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def drop_incomplete(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Home clicks with platform, time and content all present."""
     return filters.drop_incomplete(
         home_click_contents(spark, data_dir, start, end), ["event", "platform", "time", "content"]
     )
 
 
-def exclude_values(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def exclude_values(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Shopping events and session starts without the two unreliable event names."""
     return filters.exclude_values(shopping_events(spark, data_dir, start, end), "event", UNRELIABLE_EVENTS)
 
 
-def local_date(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.APP_TIME_ZONE) -> DataFrame:
+def local_date(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.APP_TIME_ZONE,
+) -> DataFrame:
     """Every event's calendar date in the app's zone beside its shard."""
     return _events(spark, data_dir, start, end).select(
         "event_timestamp", "shard_date", dates.local_date("event_timestamp", tz).alias("local_date")
@@ -255,37 +290,50 @@ def run_sql(
 # ------------------------------------------------------------ classification
 
 
-def classify_home_click(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def classify_home_click(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Every home click with its marketing category."""
     rows = home_click_contents(spark, data_dir, start, end)
     return rows.withColumn("category", rules.home_click_category(F.col("event"), F.col("content")))
 
 
-def classify_search_source(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def classify_search_source(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Every recorded search operation with how the search was entered."""
     rows = search_operations(spark, data_dir, start, end)
     return rows.withColumn("source", rules.search_source(F.col("content")))
 
 
-def classify_store(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def classify_store(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Every banner click naming a banner, with the store its content names."""
     rows = banner_click_contents(spark, data_dir, start, end)
     return rows.select("time", "content", rules.banner_store(F.col("content")).alias("store"))
 
 
-def extract_topic(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def extract_topic(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Banner topic cut out of every banner click's content."""
     rows = banner_click_contents(spark, data_dir, start, end).where(F.col("content").isNotNull())
     return rows.select("time", "content", text.extract_topic(F.col("content")).alias("topic"))
 
 
-def label_events(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def label_events(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Display label of every event name present in the range."""
     names = _events(spark, data_dir, start, end).select("event_name").distinct()
     return names.withColumn("label", rules.event_label(F.col("event_name")))
 
 
-def classify_by_rules(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, rule_set: str = "home_click") -> DataFrame:
+def classify_by_rules(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    rule_set: str = "home_click",
+) -> DataFrame:
     """Home clicks labelled from the stored rule table instead of fixed code."""
     table = sources.read_table(spark, data_dir, cfg.RULES_TABLE, LABEL_RULES_SCHEMA)
     stored_rules = rules.rules_from_table(table, rule_set)
@@ -293,7 +341,9 @@ def classify_by_rules(spark: SparkSession, data_dir: str, start: Date = None, en
     return rows.select("event", "content", rules.classify_by_rules(stored_rules, F.col("content"), F.col("event")).alias("label"))
 
 
-def purchase_amounts(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def purchase_amounts(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Each purchase's amount: the first candidate neither missing nor zero."""
     rows = _named(spark, data_dir, start, end, PURCHASE)
     return rows.select("event_timestamp", "platform", amounts.purchase_amount().alias("amount"))
@@ -307,20 +357,28 @@ def _known_user_sessions(spark, data_dir, start, end, tz) -> DataFrame:
     return rows.select(dates.local_date("event_timestamp", tz).alias("date"), "user_pseudo_id")
 
 
-def daily_count(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def daily_count(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Session starts with a known user per day."""
     rows = _known_user_sessions(spark, data_dir, start, end, tz)
     return aggregates.daily_count(rows, "date", "user_pseudo_id", "sessions")
 
 
-def first_per_key(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def first_per_key(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Each user's earliest session start in the range, with its day."""
     rows = _named(spark, data_dir, start, end, SESSION_START)
     firsts = aggregates.first_per_key(rows, "user_pseudo_id", "event_timestamp", "first_ts")
     return firsts.withColumn("first_date", dates.local_date("first_ts", tz))
 
 
-def count_pivot(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def count_pivot(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Events by name and platform for shopping events and sessions; empty cells absent."""
     rows = _named(spark, data_dir, start, end, *SHOPPING_EVENTS, SESSION_START).where(
         F.col("event_date").isNotNull()
@@ -328,12 +386,18 @@ def count_pivot(spark: SparkSession, data_dir: str, start: Date = None, end: Dat
     return aggregates.count_pivot(rows, "event_name", "platform", name="events")
 
 
-def count_by_keys(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def count_by_keys(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Clicks per banner (topic, store) pair, every pair."""
     return reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
 
 
-def daily_sum(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def daily_sum(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Revenue per day with purchases; purchases without an amount add nothing."""
     rows = _named(spark, data_dir, start, end, PURCHASE).select(
         dates.local_date("event_timestamp", tz).alias("date"), amounts.purchase_amount().alias("amount")
@@ -341,7 +405,10 @@ def daily_sum(spark: SparkSession, data_dir: str, start: Date = None, end: Date
     return aggregates.daily_sum(rows, "date", "amount", "revenue")
 
 
-def row_totals(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def row_totals(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Home clicks per category over all platforms."""
     clicks = classify_home_click(spark, data_dir, start, end).where(
         F.col("platform").isNotNull() & F.col("content").isNotNull()
@@ -350,19 +417,27 @@ def row_totals(spark: SparkSession, data_dir: str, start: Date = None, end: Date
     return aggregates.row_totals(table, "category", "clicks", "total")
 
 
-def column_totals(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def column_totals(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Recorded search operations per platform over all methods."""
     table = reports.recorded_searches(_summary(spark, data_dir, start, end, tz, (UI_OPERATION,), ("platform", "source")))
     return aggregates.column_totals(table, "platform", "searches", "total")
 
 
-def value_extent(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def value_extent(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """First and last session start time in the range, in seconds."""
     rows = _named(spark, data_dir, start, end, SESSION_START)
     return aggregates.value_extent(rows, "event_timestamp", 1e6)
 
 
-def conversion_rate(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def conversion_rate(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily purchases per session start, on days having both."""
     rows = _named(spark, data_dir, start, end, PURCHASE, SESSION_START).select(
         dates.local_date("event_timestamp", tz).alias("date"), "event_name"
@@ -370,17 +445,24 @@ def conversion_rate(spark: SparkSession, data_dir: str, start: Date = None, end:
     return aggregates.conversion_rate(rows, "date", "event_name", PURCHASE, SESSION_START)
 
 
-def repeated_param_keys(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def repeated_param_keys(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Events whose parameter list repeats a key, per event name and key."""
     return quality.repeated_param_keys(_events(spark, data_dir, start, end))
 
 
-def shard_date_mismatch(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.APP_TIME_ZONE) -> DataFrame:
+def shard_date_mismatch(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.APP_TIME_ZONE,
+) -> DataFrame:
     """Per shard: events whose local date is before or after the shard."""
     return quality.shard_date_mismatch(_events(spark, data_dir, start, end), tz)
 
 
-def duplicate_events(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def duplicate_events(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Per shard: stored rows, distinct rows and exact repeats, over every column."""
     return quality.duplicate_events(_events(spark, data_dir, start, end, EXPORT_SCHEMA))
 
@@ -388,20 +470,29 @@ def duplicate_events(spark: SparkSession, data_dir: str, start: Date = None, end
 # ------------------------------------------------------------ joins, windows
 
 
-def align_series(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def align_series(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily first launches beside daily sessions, on the sessions' days."""
     sessions = _named(spark, data_dir, start, end, SESSION_START)
     return reports.session_series(reports.user_day_sessions(sessions, tz)).select("date", "sessions", "first_launches")
 
 
-def join_daily_revenue(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def join_daily_revenue(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily revenue in millions attached to the daily conversion table."""
     conversion = conversion_rate(spark, data_dir, start, end, tz).select("date", "conversion_rate")
     revenue = daily_sum(spark, data_dir, start, end, tz)
     return joins.join_daily_revenue(conversion, revenue).select("date", "conversion_rate", "revenue_millions")
 
 
-def rate_per_baseline(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def rate_per_baseline(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Each shopping event's count per session start of the same platform."""
     summary = _summary(spark, data_dir, start, end, tz, (*SHOPPING_EVENTS, SESSION_START), reports.KEYS["events_per_session"])
     counts = reports.platform_event_counts(summary, SHOPPING_EVENTS)
@@ -410,13 +501,19 @@ def rate_per_baseline(spark: SparkSession, data_dir: str, start: Date = None, en
     ).select("event_name", "platform", "events", "sessions", "rate")
 
 
-def residual_count(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def residual_count(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Keyboard searches per platform: search events minus recorded operations."""
     summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
     return reports.keyboard_searches(summary).select("platform", "searches", "recorded", "keyboard")
 
 
-def percent_of_baseline(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def percent_of_baseline(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Each home-click category's clicks as a percentage of all session starts."""
     summary = _summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
     clicks = summary.where(
@@ -430,7 +527,9 @@ def percent_of_baseline(spark: SparkSession, data_dir: str, start: Date = None,
     return joins.percent_of_baseline(with_total, "clicks", F.col("sessions"), "pct")
 
 
-def select_slice(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+def select_slice(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
     """Search events per platform, one slice of the event-by-platform cross-tab."""
     rows = _events(spark, data_dir, start, end).where(F.col("event_date").isNotNull())
     table = aggregates.count_pivot(rows, "event_name", "platform", name="events")
@@ -439,13 +538,19 @@ def select_slice(spark: SparkSession, data_dir: str, start: Date = None, end: Da
     )
 
 
-def share_within_group(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def share_within_group(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Each search method's unrounded share of its platform, keyboard included."""
     methods = reports.search_methods(_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"]))
     return windows.share_within_group(methods, "platform", "searches", "share")
 
 
-def append_labelled_row(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def append_labelled_row(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Recorded search methods with the keyboard remainder row under them."""
     summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
     keyboard = reports.keyboard_searches(summary).select(
@@ -457,20 +562,29 @@ def append_labelled_row(spark: SparkSession, data_dir: str, start: Date = None,
 # ------------------------------------------------------------ ordering
 
 
-def sort_rows(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def sort_rows(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Every banner pair with its place by clicks, largest first."""
     pairs = reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
     return ordering.sort_rows(pairs, reports.banner_order(), "place")
 
 
-def top_k(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE, k: int = 10) -> DataFrame:
+def top_k(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE, k: int = 10,
+) -> DataFrame:
     """The ``k`` banner topics with most clicks over all stores."""
     pairs = reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
     topics = pairs.groupBy("topic").agg(F.sum("clicks").cast("long").alias("clicks"))
     return ordering.top_k(topics, k, [F.col("clicks").desc(), F.col("topic").asc()])
 
 
-def trim_leading_days(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def trim_leading_days(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily known-user session starts without the two earliest days present."""
     return ordering.trim_leading_days(daily_count(spark, data_dir, start, end, tz), "date", 2)
 
@@ -482,7 +596,10 @@ def _daily_purchases(spark, data_dir, start, end, tz) -> DataFrame:
     return reports.daily_purchases(_summary(spark, data_dir, start, end, tz, (PURCHASE, SESSION_START), reports.KEYS["daily_purchases"], True))
 
 
-def format_metrics(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def format_metrics(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily purchases for display: revenue in millions to two places, conversion as text."""
     daily = _daily_purchases(spark, data_dir, start, end, tz)
     return daily.select(
@@ -492,7 +609,10 @@ def format_metrics(spark: SparkSession, data_dir: str, start: Date = None, end:
     )
 
 
-def date_labels(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def date_labels(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Shard key, short day label and range label of each daily purchase row."""
     start, end = _window(start, end)
     daily = _daily_purchases(spark, data_dir, start, end, tz)
@@ -505,36 +625,54 @@ def date_labels(spark: SparkSession, data_dir: str, start: Date = None, end: Dat
 # ------------------------------------------------------------ reports
 
 
-def daily_sessions(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def daily_sessions(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Sessions and in-range first launches per day, minus the two earliest days; stored."""
     report = reports.daily_sessions(_named(spark, data_dir, start, end, SESSION_START), tz)
     return sinks.write_report(report, "daily_sessions")
 
 
-def home_marketing(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def home_marketing(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Home clicks by category and platform with their share of sessions; stored."""
     summary = _summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
     return _store_from_summary(summary, reports.home_marketing, "home_marketing")
 
 
-def events_per_session(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def events_per_session(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Shopping actions per session by platform; stored."""
     summary = _summary(spark, data_dir, start, end, tz, (*reports.SESSION_ACTIONS, SESSION_START), reports.KEYS["events_per_session"])
     return _store_from_summary(summary, reports.events_per_session, "events_per_session")
 
 
-def search_source_mix(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def search_source_mix(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """How searches were entered per platform, keyboard as the remainder; stored."""
     summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
     return _store_from_summary(summary, reports.search_source_mix, "search_source_mix")
 
 
-def daily_purchases(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def daily_purchases(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Orders, sessions, conversion and revenue per day; stored."""
     return sinks.write_report(_daily_purchases(spark, data_dir, start, end, tz), "daily_purchases")
 
 
-def daily_purchases_unbounded_sessions(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def daily_purchases_unbounded_sessions(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily purchases with sessions read from every shard, as first published; stored.
 
     Only purchases are limited to the range. Kept to reproduce the numbers
@@ -547,31 +685,46 @@ def daily_purchases_unbounded_sessions(spark: SparkSession, data_dir: str, start
     return sinks.write_report(report, "daily_purchases_unbounded_sessions")
 
 
-def top_banners(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def top_banners(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """The 30 most-clicked home banner (topic, store) pairs; stored."""
     summary = _summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"])
     return sinks.write_report(reports.top_banners(summary), "top_banners")
 
 
-def daily_kpis(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def daily_kpis(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily dashboard row: sessions and first launches beside orders, conversion, revenue."""
     rows = _named(spark, data_dir, start, end, SESSION_START, PURCHASE)
     summary = event_summary(rows, tz, reports.KEYS["daily_purchases"], True)
     return reports.daily_kpis(reports.daily_sessions(rows, tz), reports.daily_purchases(summary))
 
 
-def write_report(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def write_report(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily purchases stored under its report name and read back."""
     return sinks.write_report(_daily_purchases(spark, data_dir, start, end, tz), "daily_purchases")
 
 
-def refresh_reports(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def refresh_reports(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Recompute and store all six reports for one range; row count per report."""
     start, end = _window(start, end)
     return refresh.refresh_reports(_export(spark, data_dir), start, end, tz)
 
 
-def refresh_mailed_reports(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def refresh_mailed_reports(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Recompute and store the two mailed reports; row counts with the digest's range label."""
     start, end = _window(start, end)
     return refresh.refresh_mailed_reports(_export(spark, data_dir), start, end, tz)
@@ -580,7 +733,10 @@ def refresh_mailed_reports(spark: SparkSession, data_dir: str, start: Date = Non
 # ------------------------------------------------------------ streaming
 
 
-def _stream_report(spark, data_dir, table, name, start, end, tz, starter, empty_schema) -> DataFrame:
+def _stream_report(
+    spark, data_dir, table, name,
+    start, end, tz, starter, empty_schema,
+) -> DataFrame:
     locations = streams.stream_locations(spark, name, data_dir, table, start, end, tz)
     events = streams.read_event_stream(spark, data_dir, f"{table}.parquet")
     streams.run_to_completion(starter(events, start, end, tz, locations))
@@ -611,7 +767,10 @@ def _banners_schema():
     ])
 
 
-def stream_daily_purchases(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def stream_daily_purchases(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily purchases kept current over the export's arriving files; the stored table."""
     start, end = _window(start, end)
     return _stream_report(
@@ -620,7 +779,9 @@ def stream_daily_purchases(spark: SparkSession, data_dir: str, start: Date = Non
     )
 
 
-def stream_intraday_purchases(spark: SparkSession, data_dir: str, day: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def stream_intraday_purchases(
+    spark: SparkSession, data_dir: str, day: Date = None, tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Daily purchases kept current over today's intraday export; the stored table."""
     day = day or cfg.INTRADAY_DAY
     return _stream_report(
@@ -629,7 +790,10 @@ def stream_intraday_purchases(spark: SparkSession, data_dir: str, day: Date = No
     )
 
 
-def stream_top_banners(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def stream_top_banners(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """The top-30 banner pairs kept current over arriving files; the stored table."""
     start, end = _window(start, end)
     return _stream_report(
@@ -641,7 +805,10 @@ def stream_top_banners(spark: SparkSession, data_dir: str, start: Date = None, e
 # ------------------------------------------------------------ data checks
 
 
-def purchase_currencies(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE) -> DataFrame:
+def purchase_currencies(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
     """Purchases and summed amounts per day and recorded currency text.
 
     Revenue adds every amount whatever its currency; this shows how much of
@@ -658,7 +825,10 @@ def purchase_currencies(spark: SparkSession, data_dir: str, start: Date = None,
     )
 
 
-def top_devices(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, k: int = 10) -> DataFrame:
+def top_devices(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    k: int = 10,
+) -> DataFrame:
     """The ``k`` devices with the most events in the range and their share of all events.
 
     An automated test device shows up here with a share far above any user.
