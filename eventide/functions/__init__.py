@@ -1,6 +1,6 @@
 """Column builders: every function returns a ``Column`` evaluated in the JVM."""
 
-from eventide.functions.amounts import first_nonzero, nan_to_null, purchase_amount
+from eventide.functions.amounts import exact_sum, first_nonzero, nan_to_null, purchase_amount
 from eventide.functions.dates import date_key, day_label, local_date, range_label
 from eventide.functions.formatting import percent_text, round_half_even
 from eventide.functions.params import (
@@ -15,6 +15,7 @@ __all__ = [
     "date_key",
     "day_label",
     "event_param",
+    "exact_sum",
     "extract_topic",
     "first_nonzero",
     "has_param_like",

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from eventide.functions.params import event_param
 
+# Amounts are summed as decimals: the sum is exact, so neither row order nor
+# partitioning can change a report's revenue.
+MONEY = DecimalType(38, 9)
+
 
 def nan_to_null(column: Column) -> Column:
     """NULL in place of NaN; other values unchanged."""
@@ -38,3 +43,13 @@ def purchase_amount(params: str = "event_params") -> Column:
         event_param("price", "double_value", params),
         event_param("price", "int_value", params),
     )
+
+
+def exact_sum(amount: Column) -> Column:
+    """Sum of amounts as a decimal; NULL when there is none.
+
+    Each amount is converted through its shortest decimal form and rounded to
+    nine places. An amount a decimal cannot hold (infinite, or beyond 10^29)
+    adds nothing.
+    """
+    return F.sum(amount.try_cast(MONEY))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.functions.amounts import exact_sum
+
 
 def count_by_platform(events: DataFrame, column: str = "event_name") -> DataFrame:
     """Non-null ``column`` values per platform; a NULL platform is its own group."""
@@ -62,10 +64,12 @@ def count_by_keys(rows: DataFrame, keys: Sequence[str], name: str = "count") ->
 
 
 def daily_sum(rows: DataFrame, day: str, value: str, name: str) -> DataFrame:
-    """Sum of ``value`` per day, skipping NULLs; 0 for a day without any value."""
-    return rows.groupBy(day).agg(
-        F.coalesce(F.sum(value), F.lit(0.0)).cast("double").alias(name)
-    )
+    """Sum of ``value`` per day, skipping NULLs; 0 for a day without any value.
+
+    The sum is exact (decimal), so it does not depend on the order of rows.
+    """
+    total = exact_sum(F.col(value)).cast("double")
+    return rows.groupBy(day).agg(F.coalesce(total, F.lit(0.0)).alias(name))
 
 
 def row_totals(table: DataFrame, row: str, value: str, name: str = "total") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.amounts import purchase_amount
+from eventide.functions.amounts import exact_sum, purchase_amount
 from eventide.functions.dates import local_date
 from eventide.functions.params import event_param, has_param_like
 from eventide.functions.rules import banner_store, home_click_category, search_source
@@ -119,11 +119,12 @@ def event_summary(
     just those. Its size is set by days x names x platforms x labels,
     independent of the number of events, and the partial aggregate combines
     each task's rows before the shuffle. ``rows`` counts events (repeated
-    rows count) and ``amount`` sums the purchase amounts (NULL when none).
+    rows count) and ``amount`` sums the purchase amounts exactly, as a decimal
+    (NULL when none).
     """
     facts = event_facts(events, tz, keys, amount)
     group = [c for c in facts.columns if c != "amount"]
     measures = [F.count(F.lit(1)).alias("rows")]
     if amount:
-        measures.append(F.sum("amount").alias("amount"))
+        measures.append(exact_sum(F.col("amount")).alias("amount"))
     return facts.groupBy(*group).agg(*measures)

@@ -821,7 +821,7 @@ def purchase_currencies(
     )
     return rows.groupBy("date", "currency").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).cast("double").alias("amount"),
+        F.coalesce(amounts.exact_sum(F.col("amount")).cast("double"), F.lit(0.0)).alias("amount"),
     )
 
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.functions.amounts import exact_sum
 from eventide.functions.dates import local_date
 from eventide.functions.formatting import round_half_even
 from eventide.operators.filters import name_in
@@ -228,7 +229,7 @@ def purchase_day_totals(rows: DataFrame, weight: Column) -> DataFrame:
     return rows.groupBy(F.col("day").alias("date")).agg(
         F.coalesce(F.sum(F.when(is_purchase, weight)), F.lit(0)).cast("long").alias("orders"),
         F.coalesce(F.sum(F.when(is_session, weight)), F.lit(0)).cast("long").alias("sessions"),
-        F.sum(F.when(is_purchase, F.col("amount"))).cast("double").alias("revenue"),
+        exact_sum(F.when(is_purchase, F.col("amount"))).cast("double").alias("revenue"),
     )
 
 
