@@ -33,6 +33,12 @@ from eventide.functions.amounts import purchase_amount
 from eventide.sources.reports import shared_dir
 
 
+# Version of the streams' aggregates and state. A checkpoint can only be
+# resumed by the query that wrote it, so this is part of every stream's
+# identity and is raised whenever an aggregate below changes.
+STATE_FORMAT = 2
+
+
 @dataclass(frozen=True)
 class StreamLocations:
     """Where a stream keeps its progress and its report table."""
@@ -44,11 +50,11 @@ class StreamLocations:
 def stream_locations(spark: SparkSession, name: str, *identity: object) -> StreamLocations:
     """Locations in the shared folder, keyed by report name and stream identity.
 
-    The same source and range resume the same progress; another source or
-    range starts its own. The table sits beside the progress so the two are
+    The same source, range and state format resume the same progress; any
+    other starts its own. The table sits beside the progress so the two are
     never out of step.
     """
-    digest = hashlib.sha1(repr(identity).encode()).hexdigest()[:16]
+    digest = hashlib.sha1(repr((STATE_FORMAT, *identity)).encode()).hexdigest()[:16]
     base = f"{shared_dir(spark)}/eventide/streams/{name}-{digest}"
     return StreamLocations(checkpoint=f"{base}/checkpoint", table=f"{base}/report")
 
