@@ -19,6 +19,7 @@ from eventide.functions import amounts, dates, formatting, params, rules, text
 from eventide.operators import aggregates, filters, joins, ordering, quality, sets, windows
 from eventide.plans import refresh, reports
 from eventide.plans import settings as cfg
+from eventide.plans.session import ensure_checkpoint_dir
 from eventide.plans.events import (
     BANNER_CLICK,
     BANNER_PATTERN,
@@ -71,6 +72,17 @@ def _summary(
     return event_summary(_named(spark, data_dir, start, end, *names), tz, keys, amount)
 
 
+def _shared_summary(spark, data_dir, start, end, tz, names, keys) -> DataFrame:
+    """A summary read by several branches of a returned (lazy) result.
+
+    Filters on the summary would otherwise be pushed into each branch's scan,
+    reading the range once per branch; the small summary is checkpointed to
+    the shared folder instead, so the range is read once.
+    """
+    ensure_checkpoint_dir(spark)
+    return _summary(spark, data_dir, start, end, tz, names, keys).checkpoint()
+
+
 def _store_from_summary(summary: DataFrame, build, name: str) -> DataFrame:
     """Build a report from ``summary`` and replace its stored table.
 
@@ -494,7 +506,7 @@ def rate_per_baseline(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Each shopping event's count per session start of the same platform."""
-    summary = _summary(spark, data_dir, start, end, tz, (*SHOPPING_EVENTS, SESSION_START), reports.KEYS["events_per_session"])
+    summary = _shared_summary(spark, data_dir, start, end, tz, (*SHOPPING_EVENTS, SESSION_START), reports.KEYS["events_per_session"])
     counts = reports.platform_event_counts(summary, SHOPPING_EVENTS)
     return joins.rate_per_baseline(
         counts, reports.platform_sessions(summary), "platform", "events", "sessions", "rate"
@@ -506,7 +518,7 @@ def residual_count(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Keyboard searches per platform: search events minus recorded operations."""
-    summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
+    summary = _shared_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
     return reports.keyboard_searches(summary).select("platform", "searches", "recorded", "keyboard")
 
 
@@ -515,7 +527,7 @@ def percent_of_baseline(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Each home-click category's clicks as a percentage of all session starts."""
-    summary = _summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
+    summary = _shared_summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
     clicks = summary.where(
         filters.name_in(*HOME_CLICKS) & F.col("platform").isNotNull() & F.col("category").isNotNull()
     ).groupBy("category").agg(F.sum("rows").cast("long").alias("clicks"))
@@ -543,7 +555,7 @@ def share_within_group(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Each search method's unrounded share of its platform, keyboard included."""
-    methods = reports.search_methods(_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"]))
+    methods = reports.search_methods(_shared_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"]))
     return windows.share_within_group(methods, "platform", "searches", "share")
 
 
@@ -552,7 +564,7 @@ def append_labelled_row(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Recorded search methods with the keyboard remainder row under them."""
-    summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
+    summary = _shared_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
     keyboard = reports.keyboard_searches(summary).select(
         "platform", F.lit(reports.KEYBOARD).alias("source"), F.col("keyboard").alias("searches")
     )

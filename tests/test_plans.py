@@ -30,6 +30,10 @@ def full_scan_metadata(spark):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+# Jobs whose result reads a checkpointed summary instead of scanning per branch.
+CHECKPOINTED = {"rate_per_baseline", "residual_count", "percent_of_baseline", "share_within_group", "append_labelled_row"}
+
+
 def plan_text(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
@@ -37,9 +41,12 @@ def plan_text(frame) -> str:
 @pytest.mark.parametrize("name", ROW_JOBS)
 def test_plans_prune_shards_and_stay_in_the_jvm(spark, sf001, name):
     text = plan_text(getattr(jobs, name)(spark, sf001))
+    assert not any(op in text for op in PYTHON_OPERATORS)
+    if name in CHECKPOINTED:
+        assert "ExistingRDD" in text and "FileScan" not in text
+        return
     assert "GreaterThanOrEqual(shard_date,2026-03-15)" in text
     assert "LessThanOrEqual(shard_date,2026-04-14)" in text
-    assert not any(op in text for op in PYTHON_OPERATORS)
 
 
 def test_daily_purchases_reads_only_the_amount_slots(spark, sf001):
