@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.sources.storage import ensure_checkpoint_dir
+
 _PART = "_range_part"
 _LOCAL = "_local_place"
 _SIZE = "_part_rows"
@@ -26,6 +28,7 @@ def number_rows(
     be unique.
     """
     spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (

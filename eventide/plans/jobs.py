@@ -19,7 +19,6 @@ from eventide.functions import amounts, dates, formatting, params, rules, text
 from eventide.operators import aggregates, filters, joins, ordering, quality, sets, windows
 from eventide.plans import refresh, reports
 from eventide.plans import settings as cfg
-from eventide.plans.session import ensure_checkpoint_dir
 from eventide.plans.events import (
     BANNER_CLICK,
     BANNER_PATTERN,
@@ -38,6 +37,7 @@ from eventide.schema import EVENT_SCHEMA, EXPORT_SCHEMA, LABEL_RULES_SCHEMA
 from eventide.sources import events as sources
 from eventide.sources import reports as sinks
 from eventide.sources import sql as sql_source
+from eventide.sources.storage import ensure_checkpoint_dir
 from eventide.streaming import reports as streams
 
 Date = dt.date | None

@@ -24,7 +24,7 @@ from eventide.plans.events import (
     UI_OPERATION,
     event_summary,
 )
-from eventide.plans.session import ensure_checkpoint_dir
+from eventide.sources.storage import ensure_checkpoint_dir
 from eventide.plans.settings import ALL_REPORTS, MAILED_REPORTS
 from eventide.sources.events import scan_shards
 from eventide.sources.reports import write_report

@@ -10,9 +10,11 @@ from eventide.sources.events import (
 )
 from eventide.sources.reports import read_report, report_path, reports_root, write_report
 from eventide.sources.sql import run_sql
+from eventide.sources.storage import ensure_checkpoint_dir, shared_dir
 
 __all__ = [
     "default_range",
+    "ensure_checkpoint_dir",
     "read_events",
     "read_report",
     "read_table",
@@ -20,6 +22,7 @@ __all__ = [
     "reports_root",
     "run_sql",
     "scan_shards",
+    "shared_dir",
     "table_path",
     "trailing_window",
     "write_report",

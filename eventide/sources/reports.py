@@ -9,16 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-REPORTS_DIR_CONF = "spark.eventide.reports.dir"
-
+from eventide.sources.storage import shared_dir
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, else the warehouse folder."""
-    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    raise RuntimeError("no shared folder: set spark.checkpoint.dir")
+REPORTS_DIR_CONF = "spark.eventide.reports.dir"
 
 
 def reports_root(spark: SparkSession) -> str:

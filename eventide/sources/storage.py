@@ -1,10 +1,17 @@
-"""Session-level helpers: the shared checkpoint folder."""
+"""The shared folder a cluster names for checkpoints, and the session's checkpoint folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from eventide.sources.reports import shared_dir
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, else the warehouse folder."""
+    for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):
+        value = spark.conf.get(key, None)
+        if value:
+            return value.rstrip("/")
+    raise RuntimeError("no shared folder: set spark.checkpoint.dir")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -30,7 +30,7 @@ from eventide.plans import reports
 from eventide.plans.events import BANNER_CLICK, PURCHASE, SESSION_START, event_facts
 from eventide.schema import EVENT_SCHEMA
 from eventide.functions.amounts import purchase_amount
-from eventide.sources.reports import shared_dir
+from eventide.sources.storage import shared_dir
 
 
 # Version of the streams' aggregates and state. A checkpoint can only be
