@@ -855,3 +855,31 @@ def top_devices(
         "user_pseudo_id", "events",
         (F.col("events") / total * F.lit(100.0)).cast("double").alias("share_pct"),
     )
+
+
+def daily_platform_sessions(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
+    """Session starts per day and platform; a missing platform is its own group."""
+    summary = _summary(spark, data_dir, start, end, tz, (SESSION_START,), ("day", "platform"))
+    return summary.groupBy(F.col("day").alias("date"), "platform").agg(
+        F.sum("rows").cast("long").alias("sessions")
+    )
+
+
+def event_lateness(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.APP_TIME_ZONE,
+) -> DataFrame:
+    """Per shard: events by how many days before the shard their local date lies.
+
+    ``days_late`` is the shard date minus the event's date in the app's zone
+    (negative for clocks ahead). The largest values with many events tell how
+    many past shards a refresh must reread to see late rows.
+    """
+    rows = _events(spark, data_dir, start, end).select(
+        "shard_date",
+        F.datediff("shard_date", dates.local_date("event_timestamp", tz)).alias("days_late"),
+    )
+    return aggregates.count_by_keys(rows, ["shard_date", "days_late"], "events")

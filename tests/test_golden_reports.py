@@ -100,3 +100,10 @@ def test_daily_kpis_full_join(spark, golden_dir):
     got = rows(run(spark, golden_dir, "daily_kpis", tz="UTC"), "date")
     assert [r[0] for r in got] == [D(2020, 6, 3), D(2020, 6, 4), D(2020, 6, 5)]
     assert got[0] == (D(2020, 6, 3), 3, 1, 3, 3, 1.0, 350.5)
+
+
+def test_strict_content_fails_on_the_tables_and_reads_clean_rows(spark, golden_dir, sf001):
+    with pytest.raises(Exception, match="repeated"):
+        jobs.event_param_strict(spark, sf001).collect()
+    got = run(spark, golden_dir, "event_param_strict").where("content IS NOT NULL").count()
+    assert got == 19

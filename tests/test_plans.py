@@ -19,7 +19,7 @@ ROW_JOBS = [
     "align_series", "join_daily_revenue", "rate_per_baseline", "residual_count",
     "percent_of_baseline", "select_slice", "share_within_group", "append_labelled_row",
     "top_k", "trim_leading_days", "format_metrics", "date_labels", "daily_kpis",
-    "purchase_currencies", "top_devices",
+    "purchase_currencies", "top_devices", "daily_platform_sessions", "event_lateness",
 ]
 
 
