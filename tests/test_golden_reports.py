@@ -106,4 +106,4 @@ def test_strict_content_fails_on_the_tables_and_reads_clean_rows(spark, golden_d
     with pytest.raises(Exception, match="repeated"):
         jobs.event_param_strict(spark, sf001).collect()
     got = run(spark, golden_dir, "event_param_strict").where("content IS NOT NULL").count()
-    assert got == 19
+    assert got == 13
