@@ -72,7 +72,13 @@ def _summary(
     return event_summary(_named(spark, data_dir, start, end, *names), tz, keys, amount)
 
 
-def _shared_summary(spark, data_dir, start, end, tz, names, keys) -> DataFrame:
+def _report_summary(report: str, spark, data_dir, start, end, tz) -> DataFrame:
+    """The summary a report reads, grouped only by that report's keys."""
+    names, keys, amount = reports.INPUTS[report]
+    return _summary(spark, data_dir, start, end, tz, names, keys, amount)
+
+
+def _shared_summary(report: str, spark, data_dir, start, end, tz, names=None) -> DataFrame:
     """A summary read by several branches of a returned (lazy) result.
 
     Filters on the summary would otherwise be pushed into each branch's scan,
@@ -80,7 +86,9 @@ def _shared_summary(spark, data_dir, start, end, tz, names, keys) -> DataFrame:
     the shared folder instead, so the range is read once.
     """
     ensure_checkpoint_dir(spark)
-    return _summary(spark, data_dir, start, end, tz, names, keys).checkpoint()
+    default_names, keys, amount = reports.INPUTS[report]
+    summary = _summary(spark, data_dir, start, end, tz, names or default_names, keys, amount)
+    return summary.checkpoint()
 
 
 def _store_from_summary(summary: DataFrame, build, name: str) -> DataFrame:
@@ -142,7 +150,9 @@ def shopping_events(
 ) -> DataFrame:
     """Date text, name and platform of shopping events and session starts."""
     rows = _named(spark, data_dir, start, end, *SHOPPING_EVENTS, SESSION_START)
-    return rows.select(F.col("event_date").alias("date"), F.col("event_name").alias("event"), "platform")
+    return rows.select(
+        F.col("event_date").alias("date"), F.col("event_name").alias("event"), "platform"
+    )
 
 
 def purchase_amount_candidates(
@@ -175,7 +185,9 @@ def banner_click_contents(
     rows = filters.filter_param_like(
         _named(spark, data_dir, start, end, BANNER_CLICK), "content", BANNER_PATTERN
     )
-    return rows.select(F.col("event_timestamp").alias("time"), "platform", content().alias("content"))
+    return rows.select(
+        F.col("event_timestamp").alias("time"), "platform", content().alias("content")
+    )
 
 
 # ------------------------------------------------------ scans and projections
@@ -270,7 +282,8 @@ def exclude_values(
     spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
 ) -> DataFrame:
     """Shopping events and session starts without the two unreliable event names."""
-    return filters.exclude_values(shopping_events(spark, data_dir, start, end), "event", UNRELIABLE_EVENTS)
+    rows = shopping_events(spark, data_dir, start, end)
+    return filters.exclude_values(rows, "event", UNRELIABLE_EVENTS)
 
 
 def local_date(
@@ -284,7 +297,8 @@ def local_date(
 
 
 def run_sql(
-    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, query: str | None = None
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    query: str | None = None,
 ) -> DataFrame:
     """Caller SQL over the export as view ``events``, with ``:start`` and ``:end`` bound.
 
@@ -350,7 +364,8 @@ def classify_by_rules(
     table = sources.read_table(spark, data_dir, cfg.RULES_TABLE, LABEL_RULES_SCHEMA)
     stored_rules = rules.rules_from_table(table, rule_set)
     rows = home_click_contents(spark, data_dir, start, end).where(F.col("content").isNotNull())
-    return rows.select("event", "content", rules.classify_by_rules(stored_rules, F.col("content"), F.col("event")).alias("label"))
+    label = rules.classify_by_rules(stored_rules, F.col("content"), F.col("event"))
+    return rows.select("event", "content", label.alias("label"))
 
 
 def purchase_amounts(
@@ -403,7 +418,7 @@ def count_by_keys(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Clicks per banner (topic, store) pair, every pair."""
-    return reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
+    return reports.banner_pairs(_report_summary("top_banners", spark, data_dir, start, end, tz))
 
 
 def daily_sum(
@@ -412,7 +427,8 @@ def daily_sum(
 ) -> DataFrame:
     """Revenue per day with purchases; purchases without an amount add nothing."""
     rows = _named(spark, data_dir, start, end, PURCHASE).select(
-        dates.local_date("event_timestamp", tz).alias("date"), amounts.purchase_amount().alias("amount")
+        dates.local_date("event_timestamp", tz).alias("date"),
+        amounts.purchase_amount().alias("amount"),
     )
     return aggregates.daily_sum(rows, "date", "amount", "revenue")
 
@@ -434,7 +450,8 @@ def column_totals(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Recorded search operations per platform over all methods."""
-    table = reports.recorded_searches(_summary(spark, data_dir, start, end, tz, (UI_OPERATION,), ("platform", "source")))
+    summary = _summary(spark, data_dir, start, end, tz, (UI_OPERATION,), ("platform", "source"))
+    table = reports.recorded_searches(summary)
     return aggregates.column_totals(table, "platform", "searches", "total")
 
 
@@ -488,7 +505,8 @@ def align_series(
 ) -> DataFrame:
     """Daily first launches beside daily sessions, on the sessions' days."""
     sessions = _named(spark, data_dir, start, end, SESSION_START)
-    return reports.session_series(reports.user_day_sessions(sessions, tz)).select("date", "sessions", "first_launches")
+    series = reports.session_series(reports.user_day_sessions(sessions, tz))
+    return series.select("date", "sessions", "first_launches")
 
 
 def join_daily_revenue(
@@ -498,7 +516,8 @@ def join_daily_revenue(
     """Daily revenue in millions attached to the daily conversion table."""
     conversion = conversion_rate(spark, data_dir, start, end, tz).select("date", "conversion_rate")
     revenue = daily_sum(spark, data_dir, start, end, tz)
-    return joins.join_daily_revenue(conversion, revenue).select("date", "conversion_rate", "revenue_millions")
+    joined = joins.join_daily_revenue(conversion, revenue)
+    return joined.select("date", "conversion_rate", "revenue_millions")
 
 
 def rate_per_baseline(
@@ -506,7 +525,9 @@ def rate_per_baseline(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Each shopping event's count per session start of the same platform."""
-    summary = _shared_summary(spark, data_dir, start, end, tz, (*SHOPPING_EVENTS, SESSION_START), reports.KEYS["events_per_session"])
+    summary = _shared_summary(
+        "events_per_session", spark, data_dir, start, end, tz, (*SHOPPING_EVENTS, SESSION_START)
+    )
     counts = reports.platform_event_counts(summary, SHOPPING_EVENTS)
     return joins.rate_per_baseline(
         counts, reports.platform_sessions(summary), "platform", "events", "sessions", "rate"
@@ -518,7 +539,7 @@ def residual_count(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Keyboard searches per platform: search events minus recorded operations."""
-    summary = _shared_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
+    summary = _shared_summary("search_source_mix", spark, data_dir, start, end, tz)
     return reports.keyboard_searches(summary).select("platform", "searches", "recorded", "keyboard")
 
 
@@ -527,7 +548,7 @@ def percent_of_baseline(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Each home-click category's clicks as a percentage of all session starts."""
-    summary = _shared_summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
+    summary = _shared_summary("home_marketing", spark, data_dir, start, end, tz)
     clicks = summary.where(
         filters.name_in(*HOME_CLICKS) & F.col("platform").isNotNull() & F.col("category").isNotNull()
     ).groupBy("category").agg(F.sum("rows").cast("long").alias("clicks"))
@@ -555,7 +576,8 @@ def share_within_group(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Each search method's unrounded share of its platform, keyboard included."""
-    methods = reports.search_methods(_shared_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"]))
+    summary = _shared_summary("search_source_mix", spark, data_dir, start, end, tz)
+    methods = reports.search_methods(summary)
     return windows.share_within_group(methods, "platform", "searches", "share")
 
 
@@ -564,7 +586,7 @@ def append_labelled_row(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Recorded search methods with the keyboard remainder row under them."""
-    summary = _shared_summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
+    summary = _shared_summary("search_source_mix", spark, data_dir, start, end, tz)
     keyboard = reports.keyboard_searches(summary).select(
         "platform", F.lit(reports.KEYBOARD).alias("source"), F.col("keyboard").alias("searches")
     )
@@ -579,7 +601,7 @@ def sort_rows(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Every banner pair with its place by clicks, largest first."""
-    pairs = reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
+    pairs = reports.banner_pairs(_report_summary("top_banners", spark, data_dir, start, end, tz))
     return ordering.sort_rows(pairs, reports.banner_order(), "place")
 
 
@@ -588,7 +610,7 @@ def top_k(
     tz: str = cfg.REPORT_TIME_ZONE, k: int = 10,
 ) -> DataFrame:
     """The ``k`` banner topics with most clicks over all stores."""
-    pairs = reports.banner_pairs(_summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"]))
+    pairs = reports.banner_pairs(_report_summary("top_banners", spark, data_dir, start, end, tz))
     topics = pairs.groupBy("topic").agg(F.sum("clicks").cast("long").alias("clicks"))
     return ordering.top_k(topics, k, [F.col("clicks").desc(), F.col("topic").asc()])
 
@@ -605,7 +627,7 @@ def trim_leading_days(
 
 
 def _daily_purchases(spark, data_dir, start, end, tz) -> DataFrame:
-    return reports.daily_purchases(_summary(spark, data_dir, start, end, tz, (PURCHASE, SESSION_START), reports.KEYS["daily_purchases"], True))
+    return reports.daily_purchases(_report_summary("daily_purchases", spark, data_dir, start, end, tz))
 
 
 def format_metrics(
@@ -651,7 +673,7 @@ def home_marketing(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Home clicks by category and platform with their share of sessions; stored."""
-    summary = _summary(spark, data_dir, start, end, tz, (*HOME_CLICKS, SESSION_START), reports.KEYS["home_marketing"])
+    summary = _report_summary("home_marketing", spark, data_dir, start, end, tz)
     return _store_from_summary(summary, reports.home_marketing, "home_marketing")
 
 
@@ -660,7 +682,7 @@ def events_per_session(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Shopping actions per session by platform; stored."""
-    summary = _summary(spark, data_dir, start, end, tz, (*reports.SESSION_ACTIONS, SESSION_START), reports.KEYS["events_per_session"])
+    summary = _report_summary("events_per_session", spark, data_dir, start, end, tz)
     return _store_from_summary(summary, reports.events_per_session, "events_per_session")
 
 
@@ -669,7 +691,7 @@ def search_source_mix(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """How searches were entered per platform, keyboard as the remainder; stored."""
-    summary = _summary(spark, data_dir, start, end, tz, (SEARCH, UI_OPERATION), reports.KEYS["search_source_mix"])
+    summary = _report_summary("search_source_mix", spark, data_dir, start, end, tz)
     return _store_from_summary(summary, reports.search_source_mix, "search_source_mix")
 
 
@@ -693,7 +715,7 @@ def daily_purchases_unbounded_sessions(
     start, end = _window(start, end)
     purchases = filters.name_in(PURCHASE) & F.col("shard_date").between(F.lit(start), F.lit(end))
     rows = _export(spark, data_dir).where(purchases | filters.name_in(SESSION_START))
-    report = reports.daily_purchases(event_summary(rows, tz, reports.KEYS["daily_purchases"], True))
+    report = reports.daily_purchases(event_summary(rows, tz, ("day",), amount=True))
     return sinks.write_report(report, "daily_purchases_unbounded_sessions")
 
 
@@ -702,7 +724,7 @@ def top_banners(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """The 30 most-clicked home banner (topic, store) pairs; stored."""
-    summary = _summary(spark, data_dir, start, end, tz, (BANNER_CLICK,), reports.KEYS["top_banners"])
+    summary = _report_summary("top_banners", spark, data_dir, start, end, tz)
     return sinks.write_report(reports.top_banners(summary), "top_banners")
 
 
@@ -712,7 +734,7 @@ def daily_kpis(
 ) -> DataFrame:
     """Daily dashboard row: sessions and first launches beside orders, conversion, revenue."""
     rows = _named(spark, data_dir, start, end, SESSION_START, PURCHASE)
-    summary = event_summary(rows, tz, reports.KEYS["daily_purchases"], True)
+    summary = event_summary(rows, tz, ("day",), amount=True)
     return reports.daily_kpis(reports.daily_sessions(rows, tz), reports.daily_purchases(summary))
 
 
@@ -849,7 +871,8 @@ def top_devices(
     """
     rows = _events(spark, data_dir, start, end)
     total = rows.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
-    devices = aggregates.count_by_keys(rows.where(F.col("user_pseudo_id").isNotNull()), ["user_pseudo_id"], "events")
+    known = rows.where(F.col("user_pseudo_id").isNotNull())
+    devices = aggregates.count_by_keys(known, ["user_pseudo_id"], "events")
     top = ordering.top_k(devices, k, [F.col("events").desc(), F.col("user_pseudo_id").asc()])
     return top.select(
         "user_pseudo_id", "events",

@@ -22,6 +22,7 @@ from eventide.operators.ordering import top_k, trim_leading_days
 from eventide.operators.sets import append_labelled_row
 from eventide.operators.windows import share_within_group
 from eventide.plans.events import (
+    BANNER_CLICK,
     HOME_CLICKS,
     PURCHASE,
     SEARCH,
@@ -34,13 +35,14 @@ SESSION_ROW = "Session Start"
 KEYBOARD = "keyboard"
 DISPLAY_PLATFORMS = {"android": "ANDROID", "ios": "IOS"}
 
-# Summary keys each report reads.
-KEYS = {
-    "home_marketing": ("platform", "category"),
-    "events_per_session": ("platform", "dated"),
-    "search_source_mix": ("platform", "dated", "source"),
-    "daily_purchases": ("day",),
-    "top_banners": ("topic", "store"),
+# What each summary-based report reads: event names, summary keys, and
+# whether it sums purchase amounts.
+INPUTS = {
+    "home_marketing": ((*HOME_CLICKS, SESSION_START), ("platform", "category"), False),
+    "events_per_session": ((*SESSION_ACTIONS, SESSION_START), ("platform", "dated"), False),
+    "search_source_mix": ((SEARCH, UI_OPERATION), ("platform", "dated", "source"), False),
+    "daily_purchases": ((PURCHASE, SESSION_START), ("day",), True),
+    "top_banners": ((BANNER_CLICK,), ("topic", "store"), False),
 }
 TOP_BANNERS = 30
 LEADING_DAYS_DROPPED = 2
