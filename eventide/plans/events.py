@@ -92,25 +92,36 @@ SUMMARY_KEYS = (
 
 
 def event_facts(
-    events: DataFrame, tz: str, keys: tuple[str, ...] = SUMMARY_KEYS, amount: bool = True
+    events: DataFrame,
+    tz: str,
+    keys: tuple[str, ...] = SUMMARY_KEYS,
+    amount: bool = True,
+    day_for: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Per event: the fields the reports group by, derived once, and the amount.
 
     Only ``keys`` (and ``amount`` when asked for) are derived, so a job reads
     just the columns and parameter slots its fields need. Labels and amounts
     are only computed for the event names that carry them; for other rows
-    they are NULL.
+    they are NULL. With ``day_for`` only those event names keep their day,
+    so rows nobody reads per day are not split by day.
     """
     unknown = [k for k in keys if k not in SUMMARY_KEYS]
     if unknown:
         raise ValueError(f"unknown summary keys {unknown}")
     columns = _fact_columns(tz)
+    if day_for is not None:
+        columns["day"] = F.when(F.col("event_name").isin(list(day_for)), columns["day"])
     wanted = list(dict.fromkeys(("event_name",) + tuple(keys))) + (["amount"] if amount else [])
     return events.select(*[columns[k].alias(k) for k in wanted])
 
 
 def event_summary(
-    events: DataFrame, tz: str, keys: tuple[str, ...] = SUMMARY_KEYS, amount: bool = True
+    events: DataFrame,
+    tz: str,
+    keys: tuple[str, ...] = SUMMARY_KEYS,
+    amount: bool = True,
+    day_for: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Counts and revenue per day, event name, platform and label.
 
@@ -122,7 +133,7 @@ def event_summary(
     rows count) and ``amount`` sums the purchase amounts exactly, as a decimal
     (NULL when none).
     """
-    facts = event_facts(events, tz, keys, amount)
+    facts = event_facts(events, tz, keys, amount, day_for)
     group = [c for c in facts.columns if c != "amount"]
     measures = [F.count(F.lit(1)).alias("rows")]
     if amount:

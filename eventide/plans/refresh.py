@@ -19,6 +19,7 @@ from eventide.operators.filters import name_in
 from eventide.plans import reports
 from eventide.plans.events import (
     HOME_CLICKS,
+    PURCHASE,
     SHOPPING_EVENTS,
     SESSION_START,
     UI_OPERATION,
@@ -32,6 +33,9 @@ from eventide.sources.reports import write_report
 # Event names read by at least one report.
 REPORT_EVENTS = tuple(dict.fromkeys((SESSION_START, UI_OPERATION) + HOME_CLICKS + SHOPPING_EVENTS))
 
+# The only events a summary-based report reads per day (daily purchases).
+DAILY_EVENTS = (PURCHASE, SESSION_START)
+
 Builder = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 BUILDERS: dict[str, Builder] = {
@@ -56,7 +60,8 @@ def build_reports(
     if unknown:
         raise ValueError(f"unknown reports {unknown}")
     ensure_checkpoint_dir(events.sparkSession)
-    summary = event_summary(events.where(name_in(*REPORT_EVENTS)), tz, amount=True).checkpoint()
+    rows = events.where(name_in(*REPORT_EVENTS))
+    summary = event_summary(rows, tz, amount=True, day_for=DAILY_EVENTS).checkpoint()
     return {name: BUILDERS[name](summary, events, tz) for name in names}
 
 
