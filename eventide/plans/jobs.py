@@ -707,10 +707,11 @@ def daily_purchases_unbounded_sessions(
     spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
-    """Daily purchases with sessions read from every shard, as first published; stored.
+    """Daily purchases with sessions read from every shard; stored.
 
-    Only purchases are limited to the range. Kept to reproduce the numbers
-    of the original dashboard, whose session query was not bounded.
+    Only purchases are limited to the range, so a day's sessions include
+    late rows stored in shards outside it. This differs from daily
+    purchases only on days whose sessions lie in such shards.
     """
     start, end = _window(start, end)
     purchases = filters.name_in(PURCHASE) & F.col("shard_date").between(F.lit(start), F.lit(end))
