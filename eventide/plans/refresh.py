@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -75,15 +76,19 @@ def refresh_reports(
 ) -> DataFrame:
     """Replace the stored tables of ``names`` for ``[start, end]``; one row per report.
 
-    ``events`` is the whole export; the range is applied here, once. Any
+    ``events`` is the whole export; the range is applied here, once. The
+    reports are independent small jobs over the checkpointed summary, so
+    they are submitted together and Spark runs them side by side. Any
     failure propagates, and no counts are returned.
     """
     spark = events.sparkSession
     built = build_reports(scan_shards(events, start, end), tz, names)
-    counts = []
-    for name, report in built.items():
-        stored = write_report(report, name, root)
-        counts.append((name, stored.count()))
+
+    def store(name: str) -> tuple[str, int]:
+        return name, write_report(built[name], name, root).count()
+
+    with ThreadPoolExecutor(max_workers=len(built) or 1) as pool:
+        counts = list(pool.map(store, built))
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 
