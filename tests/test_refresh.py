@@ -56,3 +56,19 @@ def test_write_report_overwrites_earlier_content(spark):
     stored = write_report(second, "sample", root)
     assert as_rows(stored) == [(3, "c")]
     assert stored.schema == second.schema
+
+
+def test_a_failing_report_fails_the_refresh(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="reports-")
+    events = events_frame(spark, GOLDEN_ROWS)
+
+    def broken(summary, rows, tz):
+        return summary.select(F.raise_error(F.lit("report failed")).alias("x"))
+
+    monkeypatch.setitem(refresh.BUILDERS, "top_banners", broken)
+    import pytest
+
+    with pytest.raises(Exception, match="report failed"):
+        refresh.refresh_reports(events, GOLDEN_START, GOLDEN_END, "UTC", root=root)
