@@ -769,11 +769,15 @@ def refresh_mailed_reports(
 
 
 def _stream_report(
-    spark, data_dir, table, name,
-    start, end, tz, starter, empty_schema,
+    spark, data_dir, table, name, start, end, tz, starter, empty_schema, max_files=None
 ) -> DataFrame:
+    """Run a report stream over the folder's new files until caught up; the stored table.
+
+    ``max_files`` bounds the files per micro-batch, so a first run over a large
+    backlog proceeds in bounded steps, each committed to the checkpoint.
+    """
     locations = streams.stream_locations(spark, name, data_dir, table, start, end, tz)
-    events = streams.read_event_stream(spark, data_dir, f"{table}.parquet")
+    events = streams.read_event_stream(spark, data_dir, f"{table}.parquet", max_files)
     streams.run_to_completion(starter(events, start, end, tz, locations))
     try:
         return spark.read.schema(empty_schema).parquet(locations.table)
@@ -805,35 +809,41 @@ def _banners_schema():
 def stream_daily_purchases(
     spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
     tz: str = cfg.REPORT_TIME_ZONE,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily purchases kept current over the export's arriving files; the stored table."""
     start, end = _window(start, end)
     return _stream_report(
         spark, data_dir, cfg.EVENTS_TABLE, "stream_daily_purchases", start, end, tz,
         streams.daily_purchases_stream, _purchases_schema(),
+        max_files_per_trigger,
     )
 
 
 def stream_intraday_purchases(
     spark: SparkSession, data_dir: str, day: Date = None, tz: str = cfg.REPORT_TIME_ZONE,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily purchases kept current over today's intraday export; the stored table."""
     day = day or cfg.INTRADAY_DAY
     return _stream_report(
         spark, data_dir, cfg.INTRADAY_TABLE, "stream_intraday_purchases", day, day, tz,
         streams.daily_purchases_stream, _purchases_schema(),
+        max_files_per_trigger,
     )
 
 
 def stream_top_banners(
     spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
     tz: str = cfg.REPORT_TIME_ZONE,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The top-30 banner pairs kept current over arriving files; the stored table."""
     start, end = _window(start, end)
     return _stream_report(
         spark, data_dir, cfg.EVENTS_TABLE, "stream_top_banners", start, end, tz,
         streams.top_banners_stream, _banners_schema(),
+        max_files_per_trigger,
     )
 
 
