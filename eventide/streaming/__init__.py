@@ -3,6 +3,7 @@
 from eventide.streaming.reports import (
     StreamLocations,
     daily_purchases_stream,
+    read_event_stream,
     run_to_completion,
     stream_locations,
     top_banners_stream,
@@ -11,6 +12,7 @@ from eventide.streaming.reports import (
 __all__ = [
     "StreamLocations",
     "daily_purchases_stream",
+    "read_event_stream",
     "run_to_completion",
     "stream_locations",
     "top_banners_stream",

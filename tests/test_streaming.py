@@ -72,3 +72,17 @@ def test_top_banners_stream_replaces_pairs_that_leave_the_top(spark):
     arrive(spark, folder, [banner(1, "c"), banner(1, "c"), banner(1, "null"), banner(9, "c")])
     second = stream_once(spark, folder, top_banners_stream, locations, k=2)
     assert as_rows(second) == [("a", "SOGO", 2), ("c", "SOGO", 3)]
+
+
+def test_one_file_per_micro_batch_gives_the_same_report(spark):
+    from eventide.streaming import read_event_stream
+
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    folder, locations = f"{scratch}/in", StreamLocations(f"{scratch}/ck", f"{scratch}/out")
+    for day in (5, 3, 4, 1):
+        arrive(spark, folder, [r for r in GOLDEN_ROWS if r[0].day == day])
+    events = read_event_stream(spark, folder, max_files_per_trigger=1)
+    query = daily_purchases_stream(events, START, END, "UTC", locations)
+    run_to_completion(query)
+    assert len(query.recentProgress) >= 4
+    assert as_rows(spark.read.parquet(locations.table)) == as_rows(batch_purchases(spark, GOLDEN_ROWS))
