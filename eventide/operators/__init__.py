@@ -14,6 +14,7 @@ from eventide.operators.aggregates import (
 )
 from eventide.operators.filters import (
     drop_incomplete,
+    exclude_devices,
     exclude_values,
     explode_params,
     filter_param_like,
@@ -28,7 +29,12 @@ from eventide.operators.joins import (
     residual_count,
 )
 from eventide.operators.ordering import number_rows, sort_rows, top_k, trim_leading_days
-from eventide.operators.quality import duplicate_events, repeated_param_keys, shard_date_mismatch
+from eventide.operators.quality import (
+    duplicate_events,
+    heavy_devices,
+    repeated_param_keys,
+    shard_date_mismatch,
+)
 from eventide.operators.sets import append_labelled_row
 from eventide.operators.windows import share_within_group
 
@@ -43,11 +49,13 @@ __all__ = [
     "daily_count",
     "daily_sum",
     "drop_incomplete",
+    "exclude_devices",
     "duplicate_events",
     "exclude_values",
     "explode_params",
     "filter_param_like",
     "first_per_key",
+    "heavy_devices",
     "join_daily_revenue",
     "name_in",
     "number_rows",

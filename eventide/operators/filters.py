@@ -43,6 +43,20 @@ def select_slice(
     return table.where(F.col(key) == F.lit(value)).select(*columns)
 
 
+def exclude_devices(events: DataFrame, devices: DataFrame, bounded: bool = False) -> DataFrame:
+    """Events of every device not listed in ``devices``; events without a device stay.
+
+    An anti join on ``user_pseudo_id``. With ``bounded`` (a list whose size is
+    known to be small, such as :func:`eventide.operators.quality.heavy_devices`)
+    the list is broadcast; otherwise adaptive execution chooses from its
+    measured size.
+    """
+    listed = devices.select("user_pseudo_id").distinct()
+    if bounded:
+        listed = F.broadcast(listed)
+    return events.join(listed, on="user_pseudo_id", how="left_anti")
+
+
 def explode_params(events: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per parameter entry with its 1-based place in the list.
 

@@ -30,6 +30,24 @@ def repeated_param_keys(events: DataFrame) -> DataFrame:
     )
 
 
+def heavy_devices(events: DataFrame, min_share_pct: float) -> DataFrame:
+    """Devices holding at least ``min_share_pct`` percent of the events.
+
+    No more than ``100 / min_share_pct`` devices can pass, so the result is
+    bounded by the threshold, not by the data. Counting is a partial
+    aggregate per device; the total is a one-row subquery.
+    """
+    if not 0 < min_share_pct <= 100:
+        raise ValueError("min_share_pct must lie in (0, 100]")
+    total = events.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    per_device = (
+        events.where(F.col("user_pseudo_id").isNotNull())
+        .groupBy("user_pseudo_id")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    return per_device.where(F.col("events") * F.lit(100.0) >= total * F.lit(float(min_share_pct)))
+
+
 def shard_date_mismatch(events: DataFrame, tz: str) -> DataFrame:
     """Per shard: rows, and rows whose local date is before or after the shard."""
     day = local_date("event_timestamp", tz)

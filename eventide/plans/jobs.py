@@ -917,3 +917,22 @@ def event_lateness(
         F.datediff("shard_date", dates.local_date("event_timestamp", tz)).alias("days_late"),
     )
     return aggregates.count_by_keys(rows, ["shard_date", "days_late"], "events")
+
+
+def refresh_reports_without_heavy_devices(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE, min_share_pct: float = cfg.HEAVY_DEVICE_SHARE_PCT,
+) -> DataFrame:
+    """All six reports without the events of devices holding a large share of events.
+
+    An automated test device can hold a tenth of all events, mostly screen
+    views, interface actions, banner clicks and session starts, which
+    dilutes every per-session rate. Devices with at least ``min_share_pct``
+    percent of the range's events are left out; the reports are stored as
+    ``<report>_without_heavy_devices``. One row per report with its row count.
+    """
+    start, end = _window(start, end)
+    return refresh.refresh_reports(
+        _export(spark, data_dir), start, end, tz,
+        suffix="_without_heavy_devices", exclude_share_pct=min_share_pct,
+    )

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from eventide.functions.dates import range_label
-from eventide.operators.filters import name_in
+from eventide.operators.filters import exclude_devices, name_in
+from eventide.operators.quality import heavy_devices
 from eventide.plans import reports
 from eventide.plans.events import (
     HOME_CLICKS,
@@ -73,19 +74,29 @@ def refresh_reports(
     tz: str,
     names: Sequence[str] = ALL_REPORTS,
     root: str | None = None,
+    suffix: str = "",
+    exclude_share_pct: float | None = None,
 ) -> DataFrame:
     """Replace the stored tables of ``names`` for ``[start, end]``; one row per report.
 
+    Tables are stored as ``name + suffix``. With ``exclude_share_pct`` the
+    events of devices holding at least that percentage of the range's
+    events (automated test devices) are left out of every report.
+
     ``events`` is the whole export; the range is applied here, once. The
     reports are independent small jobs over the checkpointed summary, so
     they are submitted together and Spark runs them side by side. Any
     failure propagates, and no counts are returned.
     """
     spark = events.sparkSession
-    built = build_reports(scan_shards(events, start, end), tz, names)
+    in_range = scan_shards(events, start, end)
+    if exclude_share_pct is not None:
+        heavy = heavy_devices(in_range, exclude_share_pct)
+        in_range = exclude_devices(in_range, heavy, bounded=True)
+    built = build_reports(in_range, tz, names)
 
     def store(name: str) -> tuple[str, int]:
-        return name, write_report(built[name], name, root).count()
+        return name + suffix, write_report(built[name], name + suffix, root).count()
 
     with ThreadPoolExecutor(max_workers=len(built) or 1) as pool:
         counts = list(pool.map(store, built))

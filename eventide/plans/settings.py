@@ -26,6 +26,9 @@ REPORT_TIME_ZONE = "UTC"
 # Zone in which the app reports and shards its events (UTC+8).
 APP_TIME_ZONE = "Asia/Taipei"
 
+# Share of a range's events from which a device counts as automated traffic.
+HEAVY_DEVICE_SHARE_PCT = 5.0
+
 # Table names in a folder of exported tables.
 EVENTS_TABLE = "app_events"
 INTRADAY_TABLE = "app_events_intraday"
