@@ -69,3 +69,19 @@ def test_home_click_rules(spark, rows):
     frame = spark.createDataFrame(rows, "e string, c string")
     got = [r[0] for r in frame.select(rules.home_click_category(F.col("e"), F.col("c"))).collect()]
     assert got == [python_rules(rules.HOME_CLICK_RULES, c, e) for e, c in rows]
+
+
+PAIR = st.tuples(st.sampled_from(["a", "b", "é", "😀", "ab", ""]), st.sampled_from(["SOGO", "Others"]), st.integers(0, 5))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(PAIR, max_size=60, unique_by=lambda p: (p[0], p[1])), st.integers(1, 9))
+def test_number_rows_against_a_python_sort(spark, pairs, partitions):
+    from eventide.operators.ordering import number_rows
+
+    frame = spark.createDataFrame(pairs, "topic string, store string, clicks long")
+    order = [F.col("clicks").desc(), F.col("topic").asc(), F.col("store").asc()]
+    got = sorted(tuple(r) for r in number_rows(frame, order, "place", partitions).collect())
+    ranked = sorted(pairs, key=lambda p: (-p[2], p[0].encode(), p[1].encode()))
+    expected = sorted((t, s, c, i + 1) for i, (t, s, c) in enumerate(ranked))
+    assert got == expected
