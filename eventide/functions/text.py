@@ -18,3 +18,22 @@ def extract_topic(content: Column) -> Column:
     position = F.instr(content, "@{")
     length = F.greatest(F.length(content) - position - F.lit(2), F.lit(0))
     return F.substring(content, position + F.lit(2), length)
+
+
+# Full-width forms of the printable ASCII characters (U+FF01 to U+FF5E) and the
+# ideographic space, with the characters they stand for: the same code points
+# shifted by 0xFEE0, and a plain space.
+FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
+HALF_WIDTH = "".join(chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)) + " "
+
+# White space trimmed from both ends of a term.
+EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+
+
+def normalize_term(term: Column) -> Column:
+    """A typed text as it was meant: full-width letters, digits and signs as
+    ASCII, the ideographic space as a space, outer white space removed.
+
+    Case and inner spacing are kept, and the whole text is used, however long.
+    """
+    return F.regexp_replace(F.translate(term, FULL_WIDTH, HALF_WIDTH), EDGE_SPACE, "")

@@ -933,3 +933,23 @@ def refresh_reports_without_heavy_devices(
         _export(spark, data_dir), start, end, tz,
         suffix="_without_heavy_devices", exclude_share_pct=min_share_pct,
     )
+
+
+def top_search_terms(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, k: int = 20
+) -> DataFrame:
+    """The ``k`` most searched terms, with full-width and padded variants merged.
+
+    Terms are the first ``search_term`` of each search event, normalized
+    (full-width forms to ASCII, outer white space removed); empty terms are
+    left out. ``variants`` counts the distinct texts merged into a term.
+    Ties are broken by term in code-point order.
+    """
+    rows = _named(spark, data_dir, start, end, SEARCH).select(
+        params.event_param("search_term").alias("raw")
+    )
+    terms = rows.where(F.col("raw").isNotNull()).withColumn("term", text.normalize_term(F.col("raw")))
+    counted = terms.where(F.col("term") != F.lit("")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("searches"), F.count_distinct("raw").alias("variants")
+    )
+    return ordering.top_k(counted, k, [F.col("searches").desc(), F.col("term").asc()])

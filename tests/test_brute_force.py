@@ -85,3 +85,24 @@ def test_number_rows_against_a_python_sort(spark, pairs, partitions):
     ranked = sorted(pairs, key=lambda p: (-p[2], p[0].encode(), p[1].encode()))
     expected = sorted((t, s, c, i + 1) for i, (t, s, c) in enumerate(ranked))
     assert got == expected
+
+
+TERM_CHARS = st.sampled_from(list("ａＺ０９！～　 \t\nab好康😀é") + ["\r"])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=TERM_CHARS, max_size=15)), min_size=1, max_size=100))
+def test_normalize_term_matches_nfkc_on_full_width_forms(spark, terms):
+    import unicodedata
+
+    def python_normalize(term):
+        if term is None:
+            return None
+        mapped = "".join(
+            unicodedata.normalize("NFKC", ch) if ch in text.FULL_WIDTH else ch for ch in term
+        )
+        return mapped.strip(" \t\n\r")
+
+    frame = spark.createDataFrame([(t,) for t in terms], "t string")
+    got = [r[0] for r in frame.select(text.normalize_term(F.col("t"))).collect()]
+    assert got == [python_normalize(t) for t in terms]
