@@ -953,3 +953,27 @@ def top_search_terms(
         F.count(F.lit(1)).alias("searches"), F.count_distinct("raw").alias("variants")
     )
     return ordering.top_k(counted, k, [F.col("searches").desc(), F.col("term").asc()])
+
+
+def conversion_by_platform(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
+    """Daily orders per session start, split by platform, on (day, platform) pairs having both.
+
+    Rows without a platform form their own group. Revenue is summed exactly,
+    as in daily purchases.
+    """
+    summary = _summary(
+        spark, data_dir, start, end, tz, (PURCHASE, SESSION_START), ("day", "platform"), True
+    )
+    is_purchase = F.col("event_name") == F.lit(PURCHASE)
+    daily = summary.groupBy(F.col("day").alias("date"), "platform").agg(
+        F.coalesce(F.sum(F.when(is_purchase, F.col("rows"))), F.lit(0)).cast("long").alias("orders"),
+        F.coalesce(F.sum(F.when(~is_purchase, F.col("rows"))), F.lit(0)).cast("long").alias("sessions"),
+        F.coalesce(amounts.exact_sum(F.when(is_purchase, F.col("amount"))).cast("double"), F.lit(0.0)).alias("revenue"),
+    )
+    both = daily.where((F.col("orders") > 0) & (F.col("sessions") > 0))
+    return both.withColumn("conversion_rate", F.col("orders") / F.col("sessions")).select(
+        "date", "platform", "orders", "sessions", "conversion_rate", "revenue"
+    )

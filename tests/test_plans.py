@@ -20,7 +20,7 @@ ROW_JOBS = [
     "percent_of_baseline", "select_slice", "share_within_group", "append_labelled_row",
     "top_k", "trim_leading_days", "format_metrics", "date_labels", "daily_kpis",
     "purchase_currencies", "top_devices", "daily_platform_sessions", "event_lateness",
-    "top_search_terms",
+    "top_search_terms", "conversion_by_platform",
 ]
 
 
