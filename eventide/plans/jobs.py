@@ -551,7 +551,9 @@ def percent_of_baseline(
     """Each home-click category's clicks as a percentage of all session starts."""
     summary = _shared_summary("home_marketing", spark, data_dir, start, end, tz)
     clicks = summary.where(
-        filters.name_in(*HOME_CLICKS) & F.col("platform").isNotNull() & F.col("category").isNotNull()
+        filters.name_in(*HOME_CLICKS)
+        & F.col("platform").isNotNull()
+        & F.col("category").isNotNull()
     ).groupBy("category").agg(F.sum("rows").cast("long").alias("clicks"))
     sessions = summary.where(filters.name_in(SESSION_START)).agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("sessions")
@@ -628,7 +630,8 @@ def trim_leading_days(
 
 
 def _daily_purchases(spark, data_dir, start, end, tz) -> DataFrame:
-    return reports.daily_purchases(_report_summary("daily_purchases", spark, data_dir, start, end, tz))
+    summary = _report_summary("daily_purchases", spark, data_dir, start, end, tz)
+    return reports.daily_purchases(summary)
 
 
 def format_metrics(
@@ -948,7 +951,9 @@ def top_search_terms(
     rows = _named(spark, data_dir, start, end, SEARCH).select(
         params.event_param("search_term").alias("raw")
     )
-    terms = rows.where(F.col("raw").isNotNull()).withColumn("term", text.normalize_term(F.col("raw")))
+    terms = rows.where(F.col("raw").isNotNull()).withColumn(
+        "term", text.normalize_term(F.col("raw"))
+    )
     counted = terms.where(F.col("term") != F.lit("")).groupBy("term").agg(
         F.count(F.lit(1)).alias("searches"), F.count_distinct("raw").alias("variants")
     )
@@ -968,10 +973,15 @@ def conversion_by_platform(
         spark, data_dir, start, end, tz, (PURCHASE, SESSION_START), ("day", "platform"), True
     )
     is_purchase = F.col("event_name") == F.lit(PURCHASE)
+
+    def count_of(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0)).cast("long")
+
+    revenue = amounts.exact_sum(F.when(is_purchase, F.col("amount"))).cast("double")
     daily = summary.groupBy(F.col("day").alias("date"), "platform").agg(
-        F.coalesce(F.sum(F.when(is_purchase, F.col("rows"))), F.lit(0)).cast("long").alias("orders"),
-        F.coalesce(F.sum(F.when(~is_purchase, F.col("rows"))), F.lit(0)).cast("long").alias("sessions"),
-        F.coalesce(amounts.exact_sum(F.when(is_purchase, F.col("amount"))).cast("double"), F.lit(0.0)).alias("revenue"),
+        count_of(is_purchase).alias("orders"),
+        count_of(~is_purchase).alias("sessions"),
+        F.coalesce(revenue, F.lit(0.0)).alias("revenue"),
     )
     both = daily.where((F.col("orders") > 0) & (F.col("sessions") > 0))
     return both.withColumn("conversion_rate", F.col("orders") / F.col("sessions")).select(
