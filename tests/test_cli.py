@@ -15,3 +15,19 @@ def test_runs_a_job_and_writes_its_rows(spark, sf001):
     out = tempfile.mkdtemp(prefix="cli-") + "/pairs"
     assert main(["count_by_keys", sf001, "--tz", "UTC", "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_trailing_window_takes_its_end_date(spark, sf001):
+    out = tempfile.mkdtemp(prefix="cli-") + "/window"
+    assert main(["trailing_window", sf001, "--end", "2026-04-01", "--output", out]) == 0
+    days = {r.shard_date for r in spark.read.parquet(out).select("shard_date").distinct().collect()}
+    assert min(days).isoformat() == "2026-03-02" and max(days).isoformat() == "2026-04-01"
+
+
+def test_default_window_is_the_configured_one(spark, sf001):
+    from eventide.plans import jobs, settings
+
+    default = jobs.conversion_rate(spark, sf001)
+    explicit = jobs.conversion_rate(spark, sf001, settings.REPORT_START, settings.REPORT_END)
+    assert sorted(default.collect()) == sorted(explicit.collect())
+    assert (settings.REPORT_END - settings.REPORT_START).days == settings.REPORT_DAYS - 1
