@@ -20,6 +20,7 @@ from eventide.plans import jobs
 
 
 def job_names() -> list[str]:
+    """Names of the jobs that take ``(spark, data_dir)``."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
@@ -29,6 +30,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job, and show or write its rows."""
     parser = argparse.ArgumentParser(prog="eventide", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("data_dir", help="folder holding app_events.parquet and the other tables")

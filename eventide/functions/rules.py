@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Rule:
+    """One labelling rule: which event it applies to, the text it needs, the label it gives."""
+
     rule_set: str
     event_name: str | None
     match_text: str | None

@@ -15,6 +15,7 @@ REPORTS_DIR_CONF = "spark.eventide.reports.dir"
 
 
 def reports_root(spark: SparkSession) -> str:
+    """Folder holding the stored reports."""
     configured = spark.conf.get(REPORTS_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
@@ -22,6 +23,7 @@ def reports_root(spark: SparkSession) -> str:
 
 
 def report_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Location of the stored report ``name``."""
     if not name or "/" in name:
         raise ValueError(f"invalid report name {name!r}")
     return f"{(root or reports_root(spark)).rstrip('/')}/{name}"
@@ -45,4 +47,5 @@ def write_report(
 
 
 def read_report(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """The stored report ``name`` as last written."""
     return spark.read.parquet(report_path(spark, name, root))
