@@ -69,16 +69,15 @@ class Classifier:
 def fit(found: list[np.ndarray], toxic: np.ndarray, prior: float, rounds: int = 400) -> Classifier:
     """Fit a classifier to the signs found in each text; ``prior`` is the share of toxic texts.
 
-    Only signs are used that most texts holding them owe to being toxic, so that
+    ``found`` holds each text's different signs. Only signs are used that most texts holding them owe to being toxic, so that
     a long clean text doesn't gather a high score from many weak ones.
     """
     n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
     if not n_toxic or not n_other:
         return Classifier(np.empty(0, dtype=int), np.empty(0), np.log(prior / (1 - prior)) if n_toxic else -30.0)
-    row = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    place = np.concatenate(found)
-    in_toxic = np.bincount(place[toxic[row]], minlength=PLACES)
-    in_other = np.bincount(place[~toxic[row]], minlength=PLACES)
+    in_toxic, in_other = np.zeros(PLACES), np.zeros(PLACES)
+    for own, is_toxic in zip(found, toxic):
+        (in_toxic if is_toxic else in_other)[own] += 1
     expected = (in_other + 1) / (n_other + 2)
     surplus = (in_toxic / n_toxic - expected) / np.sqrt(expected * (1 - expected) / n_toxic)
     telling = (in_toxic >= 5) & (surplus > 4) & (prior * in_toxic / n_toxic > 0.6 * (in_other + 1) / n_other)
@@ -86,8 +85,8 @@ def fit(found: list[np.ndarray], toxic: np.ndarray, prior: float, rounds: int =
     places = np.sort(places[np.argsort(-surplus[places], kind="stable")[:KEPT_SIGNS]])
     column = np.full(PLACES, -1)
     column[places] = np.arange(len(places))
-    kept = column[place] >= 0
-    row, col = row[kept], column[place[kept]]
+    kept = [column[own][column[own] >= 0] for own in found]
+    row, col = np.repeat(np.arange(len(kept)), list(map(len, kept))), np.concatenate(kept)
 
     weights, bias = np.zeros(len(places)), np.log(prior / (1 - prior))
     moment, spread = np.zeros(len(places) + 1), np.zeros(len(places) + 1)
@@ -133,7 +132,7 @@ def train(
 
     def fitted(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["toxic", "id"], kind="stable")
-        model = fit([np.asarray(x, dtype=np.int64) for x in rows["signs"]], rows["toxic"].to_numpy(), prior)
+        model = fit(rows["signs"].to_list(), rows["toxic"].to_numpy(), prior)
         return pd.DataFrame({"places": [model.places], "weights": [model.weights], "bias": [model.bias]})
 
     prior = min(max(prior, 1e-4), 0.5)
