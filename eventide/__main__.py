@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding app_events.parquet and the other tables")
     parser.add_argument("--start", type=dt.date.fromisoformat, help="first shard date (inclusive)")
     parser.add_argument("--end", type=dt.date.fromisoformat, help="last shard date (inclusive)")
+    parser.add_argument("--day", type=dt.date.fromisoformat, help="the one shard date of an intraday job")
+    parser.add_argument("--every", help="keep a stream running and look for new files at this interval, e.g. '5 minutes'")
     parser.add_argument("--tz", help="zone of report days, e.g. UTC or Asia/Taipei")
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--output", help="write the rows as Parquet here instead of printing")
@@ -43,9 +45,9 @@ def main(argv: list[str] | None = None) -> int:
 
     job = getattr(jobs, args.job)
     accepted = inspect.signature(job).parameters
-    options = {k: getattr(args, k) for k in ("start", "end", "tz") if getattr(args, k) and k in accepted}
-    if args.job == "trailing_window" and args.end:
-        options = {"end": args.end}
+    options = {k: getattr(args, k) for k in ("start", "end", "day", "tz", "every") if getattr(args, k)}
+    if unknown := [k for k in options if k not in accepted]:
+        parser.error(f"{args.job} does not take --{' or --'.join(unknown)}")
     spark = SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate()
     result = job(spark, args.data_dir, **options)
     if args.output:

@@ -7,7 +7,7 @@ from eventide.functions.params import (
     event_param,
     has_param_like,
     param_key_count,
-    strict_event_param,
+    has_single_param,
 )
 from eventide.functions.text import extract_topic
 
@@ -26,5 +26,5 @@ __all__ = [
     "purchase_amount",
     "range_label",
     "round_half_even",
-    "strict_event_param",
+    "has_single_param",
 ]

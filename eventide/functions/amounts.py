@@ -8,9 +8,11 @@ from pyspark.sql.types import DecimalType
 
 from eventide.functions.params import event_param
 
-# Amounts are summed as decimals: the sum is exact, so neither row order nor
-# partitioning can change a report's revenue.
+# Ordinary amounts are summed as decimals: the sum is exact, so neither row
+# order nor partitioning can change a report's revenue. Up to 10^12 amounts
+# within these bounds fit.
 MONEY = DecimalType(38, 9)
+LEAST_MONEY, MOST_MONEY = 1e-6, 1e17
 
 
 def nan_to_null(column: Column) -> Column:
@@ -46,10 +48,15 @@ def purchase_amount(params: str = "event_params") -> Column:
 
 
 def exact_sum(amount: Column) -> Column:
-    """Sum of amounts as a decimal; NULL when there is none.
+    """Sum of all amounts as a double; NULL when there is none.
 
-    Each amount is converted through its shortest decimal form and rounded to
-    nine places. An amount a decimal cannot hold (infinite, or beyond 10^29)
-    adds nothing.
+    Each amount is converted through its shortest decimal form, rounded to nine
+    places and added exactly. Amounts too large or too small for that, infinite
+    ones included, are added as doubles, where the order of several such amounts
+    can change the last digit.
     """
-    return F.sum(amount.try_cast(MONEY))
+    size = F.abs(amount)
+    exact = (size == F.lit(0.0)) | size.between(F.lit(LEAST_MONEY), F.lit(MOST_MONEY))
+    ordinary = F.sum(F.when(exact, amount).cast(MONEY)).cast("double")
+    others = F.sum(F.when(~exact, amount))
+    return F.coalesce(ordinary + others, ordinary, others)

@@ -37,18 +37,15 @@ def param_key_count(key: str, params: str = "event_params") -> Column:
     return F.coalesce(F.size(F.filter(keys, lambda k: k == F.lit(key))), F.lit(0))
 
 
-def strict_event_param(
-    key: str, slot: str = "string_value", params: str = "event_params"
-) -> Column:
-    """Like :func:`event_param`, but fails the job when an event repeats ``key``.
+def has_single_param(key: str, within: Column, params: str = "event_params") -> Column:
+    """Filter condition: ``within``, but the job fails if such a row repeats ``key``.
 
-    The failure is raised by the executors while the rows are read, so the
-    whole job fails and no partial result is produced.
+    The failure is raised by the executors while the rows are read, so the whole
+    job fails and no partial result is produced. As a filter it applies whichever
+    columns are read later. Rows outside ``within`` may repeat the key.
     """
-    return F.when(
-        param_key_count(key, params) > 1,
-        F.raise_error(F.lit(f"event parameter {key!r} is repeated in one event")),
-    ).otherwise(event_param(key, slot, params))
+    repeated = F.raise_error(F.lit(f"event parameter {key!r} is repeated in one event")).cast("boolean")
+    return F.when(within & (param_key_count(key, params) > 1), repeated).otherwise(within)
 
 
 def has_param_like(key: str, *patterns: str, params: str = "event_params") -> Column:

@@ -96,11 +96,6 @@ EVENT_LABEL_RULES = _rules(
 
 DEFAULT_RULES = HOME_CLICK_RULES + SEARCH_SOURCE_RULES + STORE_RULES + EVENT_LABEL_RULES
 
-# Rules are folded into one expression built on the driver; a rule table is
-# configuration and must stay small enough for that.
-MAX_RULES = 10_000
-
-
 def classify_by_rules(
     rules: Iterable[Rule], text: Column, event_name: Column | None = None
 ) -> Column:
@@ -111,8 +106,6 @@ def classify_by_rules(
     when it is not given).
     """
     ordered = sorted(rules, key=lambda r: (r.priority, r.rule_id))
-    if len(ordered) > MAX_RULES:
-        raise ValueError(f"{len(ordered)} rules exceed the supported {MAX_RULES}")
     expression = None
     for rule in ordered:
         condition = F.lit(True)
@@ -134,22 +127,23 @@ def classify_by_rules(
     return expression.otherwise(F.lit(None).cast("string"))
 
 
-def rules_from_table(label_rules: DataFrame, rule_set: str) -> list[Rule]:
-    """Read one rule set from a ``label_rules`` table.
+def ordered_rules(label_rules: DataFrame, rule_set: str) -> DataFrame:
+    """One row with column ``rules``: a rule set's rules as an array in the order they are tried.
 
-    The rule table is configuration: its size is checked before it is brought
-    to the driver and folded into an expression.
+    Cross-joined to the rows to label, it keeps the rules on the executors, however many they are.
     """
-    selected = label_rules.where(F.col("rule_set") == F.lit(rule_set)).select(
-        "rule_set", "event_name", "match_text", "label", "priority", "rule_id"
-    )
-    rows = selected.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
-    return [
-        Rule(r.rule_set, r.event_name, r.match_text, r.label, int(r.priority), int(r.rule_id))
-        for r in rows
-    ]
+    rule = F.struct("priority", "rule_id", "event_name", "match_text", "label")
+    return label_rules.where(F.col("rule_set") == F.lit(rule_set)).agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+
+
+def first_label(rules: Column, text: Column, event_name: Column) -> Column:
+    """Label from the first applying rule of an array made by :func:`ordered_rules`, NULL when none applies."""
+
+    def applies(rule: Column) -> Column:
+        event = rule["event_name"].isNull() | (rule["event_name"] == event_name)
+        return F.coalesce(event & (rule["match_text"].isNull() | F.contains(text, rule["match_text"])), F.lit(False))
+
+    return F.get(F.filter(rules, applies), F.lit(0))["label"]
 
 
 def _labelled(rules: Iterable[Rule], text: Column, event_name: Column | None = None) -> Column:

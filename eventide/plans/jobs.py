@@ -38,14 +38,15 @@ from eventide.schema import EVENT_SCHEMA, EXPORT_SCHEMA, LABEL_RULES_SCHEMA
 from eventide.sources import events as sources
 from eventide.sources import reports as sinks
 from eventide.sources import sql as sql_source
-from eventide.sources.storage import ensure_checkpoint_dir
+from eventide.sources.storage import ensure_checkpoint_dir, file_status
 from eventide.streaming import reports as streams
 
 Date = dt.date | None
 
 
-def _window(start: Date, end: Date) -> tuple[dt.date, dt.date]:
-    end = end or cfg.REPORT_END
+def _window(spark, data_dir: str, start: Date, end: Date, table: str = cfg.EVENTS_TABLE) -> tuple[dt.date, dt.date]:
+    """The range; without an end it ends at the newest stored shard, so a scheduled run moves on by itself."""
+    end = end or sources.newest_shard(_export(spark, data_dir, table=table)) or dt.date.today()
     start = start or end - dt.timedelta(days=cfg.REPORT_DAYS - 1)
     return start, end
 
@@ -58,7 +59,7 @@ def _events(
     spark: SparkSession, data_dir: str, start: Date, end: Date, schema=EVENT_SCHEMA,
     table: str = cfg.EVENTS_TABLE,
 ) -> DataFrame:
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end, table)
     return sources.scan_shards(_export(spark, data_dir, schema, table), start, end)
 
 
@@ -243,9 +244,10 @@ def event_param_strict(
     spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
 ) -> DataFrame:
     """Every event's ``content`` text; the job fails if an event repeats the key."""
-    return _events(spark, data_dir, start, end).select(
-        "event_name", "event_timestamp", params.strict_event_param("content").alias("content")
-    )
+    start, end = _window(spark, data_dir, start, end)
+    in_range = F.col("shard_date").between(F.lit(start), F.lit(end))
+    rows = _events(spark, data_dir, start, end).where(params.has_single_param("content", in_range))
+    return rows.select("event_name", "event_timestamp", params.event_param("content").alias("content"))
 
 
 def filter_param_like(
@@ -305,7 +307,7 @@ def run_sql(
 
     The default statement counts session starts per platform in the range.
     """
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end)
     query = query or (
         "SELECT platform, count(event_name) AS count FROM events "
         "WHERE event_name = 'session_start' AND shard_date BETWEEN :start AND :end "
@@ -363,10 +365,10 @@ def classify_by_rules(
 ) -> DataFrame:
     """Home clicks labelled from the stored rule table instead of fixed code."""
     table = sources.read_table(spark, data_dir, cfg.RULES_TABLE, LABEL_RULES_SCHEMA)
-    stored_rules = rules.rules_from_table(table, rule_set)
+    stored_rules = rules.ordered_rules(table, rule_set)
     rows = home_click_contents(spark, data_dir, start, end).where(F.col("content").isNotNull())
-    label = rules.classify_by_rules(stored_rules, F.col("content"), F.col("event"))
-    return rows.select("event", "content", label.alias("label"))
+    label = rules.first_label(F.col("rules"), F.col("content"), F.col("event"))
+    return rows.crossJoin(F.broadcast(stored_rules)).select("event", "content", label.alias("label"))
 
 
 def purchase_amounts(
@@ -652,7 +654,7 @@ def date_labels(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Shard key, short day label and range label of each daily purchase row."""
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end)
     daily = _daily_purchases(spark, data_dir, start, end, tz)
     return daily.select(
         "date", dates.date_key("date").alias("day_key"), dates.day_label("date").alias("day_label"),
@@ -717,7 +719,7 @@ def daily_purchases_unbounded_sessions(
     late rows stored in shards outside it. This differs from daily
     purchases only on days whose sessions lie in such shards.
     """
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end)
     purchases = filters.name_in(PURCHASE) & F.col("shard_date").between(F.lit(start), F.lit(end))
     rows = _export(spark, data_dir).where(purchases | filters.name_in(SESSION_START))
     report = reports.daily_purchases(event_summary(rows, tz, ("day",), amount=True))
@@ -756,7 +758,7 @@ def refresh_reports(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Recompute and store all six reports for one range; row count per report."""
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end)
     return refresh.refresh_reports(_export(spark, data_dir), start, end, tz)
 
 
@@ -765,7 +767,7 @@ def refresh_mailed_reports(
     tz: str = cfg.REPORT_TIME_ZONE,
 ) -> DataFrame:
     """Recompute and store the two mailed reports; row counts with the digest's range label."""
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end)
     return refresh.refresh_mailed_reports(_export(spark, data_dir), start, end, tz)
 
 
@@ -773,22 +775,28 @@ def refresh_mailed_reports(
 
 
 def _stream_report(
-    spark, data_dir, table, name, start, end, tz, starter, empty_schema, max_files=None
+    spark, data_dir, table, name, start, end, tz, starter, schema, max_files=None, every=None
 ) -> DataFrame:
-    """Run a report stream over the folder's new files until caught up; the stored table.
+    """Run a report stream over the table's new files; the stored table.
 
-    ``max_files`` bounds the files per micro-batch, so a first run over a large
-    backlog proceeds in bounded steps, each committed to the checkpoint.
+    The table may be one file or a folder of shards. A single file that is
+    written anew is another source, so its stream starts afresh. ``max_files``
+    bounds the files per micro-batch, so a first run over a large backlog proceeds
+    in bounded steps. With ``every`` (such as "5 minutes") the stream goes on,
+    looking for new files at that interval, until it is stopped.
     """
-    locations = streams.stream_locations(spark, name, data_dir, table, start, end, tz)
-    events = streams.read_event_stream(spark, data_dir, f"{table}.parquet", max_files)
-    streams.run_to_completion(starter(events, start, end, tz, locations))
-    try:
-        return spark.read.schema(empty_schema).parquet(locations.table)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], empty_schema)
+    path = sources.table_path(data_dir, table)
+    found = file_status(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no events at {path}")
+    locations = streams.stream_locations(spark, name, path, found.version, start, end, tz)
+    folder, glob = (path, None) if found.is_folder else (data_dir, f"{table}.parquet")
+    events = streams.read_event_stream(spark, folder, glob, max_files)
+    trigger = {"processingTime": every} if every else None
+    streams.run_to_completion(starter(events, start, end, tz, locations, trigger=trigger))
+    if file_status(spark, locations.table) is None:
+        raise FileNotFoundError(f"no event files in {path}")
+    return spark.read.schema(schema).parquet(locations.table)
 
 
 def _purchases_schema():
@@ -809,41 +817,41 @@ def _banners_schema():
 def stream_daily_purchases(
     spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
     tz: str = cfg.REPORT_TIME_ZONE,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> DataFrame:
     """Daily purchases kept current over the export's arriving files; the stored table."""
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end)
     return _stream_report(
         spark, data_dir, cfg.EVENTS_TABLE, "stream_daily_purchases", start, end, tz,
         streams.daily_purchases_stream, _purchases_schema(),
-        max_files_per_trigger,
+        max_files_per_trigger, every,
     )
 
 
 def stream_intraday_purchases(
     spark: SparkSession, data_dir: str, day: Date = None, tz: str = cfg.REPORT_TIME_ZONE,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> DataFrame:
     """Daily purchases kept current over today's intraday export; the stored table."""
-    day = day or cfg.INTRADAY_DAY
+    day = _window(spark, data_dir, day, day, cfg.INTRADAY_TABLE)[1]
     return _stream_report(
         spark, data_dir, cfg.INTRADAY_TABLE, "stream_intraday_purchases", day, day, tz,
         streams.daily_purchases_stream, _purchases_schema(),
-        max_files_per_trigger,
+        max_files_per_trigger, every,
     )
 
 
 def stream_top_banners(
     spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
     tz: str = cfg.REPORT_TIME_ZONE,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, every: str | None = None,
 ) -> DataFrame:
     """The top-30 banner pairs kept current over arriving files; the stored table."""
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end)
     return _stream_report(
         spark, data_dir, cfg.EVENTS_TABLE, "stream_top_banners", start, end, tz,
         streams.top_banners_stream, _banners_schema(),
-        max_files_per_trigger,
+        max_files_per_trigger, every,
     )
 
 
@@ -931,7 +939,7 @@ def refresh_reports_without_heavy_devices(
     percent of the range's events are left out; the reports are stored as
     ``<report>_without_heavy_devices``. One row per report with its row count.
     """
-    start, end = _window(start, end)
+    start, end = _window(spark, data_dir, start, end)
     return refresh.refresh_reports(
         _export(spark, data_dir), start, end, tz,
         suffix="_without_heavy_devices", exclude_share_pct=min_share_pct,
@@ -987,3 +995,25 @@ def conversion_by_platform(
     return both.withColumn("conversion_rate", F.col("orders") / F.col("sessions")).select(
         "date", "platform", "orders", "sessions", "conversion_rate", "revenue"
     )
+
+
+def purchases_in_twd(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE, twd_per_usd: float = 32.0,
+) -> DataFrame:
+    """Daily revenue in TWD: USD amounts converted, spellings of a currency merged.
+
+    An amount in another currency, or without one, has no rate: it is left out
+    of the revenue and counted as unconverted.
+    """
+    currency = F.upper(F.regexp_replace(params.event_param("currency"), r"(?U)^\s+|\s+$", ""))
+    rows = _named(spark, data_dir, start, end, PURCHASE).select(
+        dates.local_date("event_timestamp", tz).alias("date"),
+        amounts.purchase_amount().alias("amount"),
+        F.when(currency == "TWD", 1.0).when(currency == "USD", float(twd_per_usd)).alias("rate"),
+    )
+    return rows.groupBy("date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(amounts.exact_sum(F.col("amount") * F.col("rate")), F.lit(0.0)).alias("revenue_twd"),
+        F.count_if(F.col("amount").isNotNull() & F.col("rate").isNull()).alias("unconverted"),
+    )

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -20,6 +19,7 @@ from eventide.operators.filters import exclude_devices, name_in
 from eventide.operators.quality import heavy_devices
 from eventide.plans import reports
 from eventide.plans.events import (
+    BANNER_CLICK,
     HOME_CLICKS,
     PURCHASE,
     SHOPPING_EVENTS,
@@ -30,11 +30,14 @@ from eventide.plans.events import (
 from eventide.sources.storage import ensure_checkpoint_dir
 from eventide.plans.settings import ALL_REPORTS, MAILED_REPORTS
 from eventide.sources.events import scan_shards
-from eventide.sources.reports import write_report
+from eventide.sources.reports import write_reports
 
 # Event names read by at least one report.
 REPORT_EVENTS = tuple(dict.fromkeys((SESSION_START, UI_OPERATION) + HOME_CLICKS + SHOPPING_EVENTS))
 
+# Event names read by the mailed reports.
+MAILED_EVENTS = (PURCHASE, SESSION_START, BANNER_CLICK)
+
 # The only events a summary-based report reads per day (daily purchases).
 DAILY_EVENTS = (PURCHASE, SESSION_START)
 
@@ -62,7 +65,8 @@ def build_reports(
     if unknown:
         raise ValueError(f"unknown reports {unknown}")
     ensure_checkpoint_dir(events.sparkSession)
-    rows = events.where(name_in(*REPORT_EVENTS))
+    mailed_only = set(names) <= set(MAILED_REPORTS)
+    rows = events.where(name_in(*(MAILED_EVENTS if mailed_only else REPORT_EVENTS)))
     summary = event_summary(rows, tz, amount=True, day_for=DAILY_EVENTS).checkpoint()
     return {name: BUILDERS[name](summary, events, tz) for name in names}
 
@@ -86,20 +90,19 @@ def refresh_reports(
     ``events`` is the whole export; the range is applied here, once. The
     reports are independent small jobs over the checkpointed summary, so
     they are submitted together and Spark runs them side by side. Any
-    failure propagates, and no counts are returned.
+    failure propagates, and the tables stored before stay as they were.
     """
     spark = events.sparkSession
     in_range = scan_shards(events, start, end)
     if exclude_share_pct is not None:
-        heavy = heavy_devices(in_range, exclude_share_pct)
+        # At most 100 / exclude_share_pct devices; written once, as every report reads them.
+        ensure_checkpoint_dir(spark)
+        heavy = heavy_devices(in_range, exclude_share_pct).checkpoint()
         in_range = exclude_devices(in_range, heavy, bounded=True)
     built = build_reports(in_range, tz, names)
 
-    def store(name: str) -> tuple[str, int]:
-        return name + suffix, write_report(built[name], name + suffix, root).count()
-
-    with ThreadPoolExecutor(max_workers=len(built) or 1) as pool:
-        counts = list(pool.map(store, built))
+    stored = write_reports({name + suffix: report for name, report in built.items()}, root)
+    counts = [(name, report.count()) for name, report in stored.items()]
     return spark.createDataFrame(counts, COUNTS_SCHEMA)
 
 

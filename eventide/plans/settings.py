@@ -8,18 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-# Last daily shard of the reporting window; the window is the trailing 31
-# shards ending here (both ends included).
-REPORT_END = dt.date(2026, 4, 14)
+# Daily shards in the reporting window, which ends at the newest shard stored.
 REPORT_DAYS = 31
-REPORT_START = REPORT_END - dt.timedelta(days=REPORT_DAYS - 1)
 
 # End of the window selected by the stand-alone trailing-window extract.
 TRAILING_WINDOW_END = dt.date(2026, 4, 10)
 
-# The day still in progress, covered by the intraday export.
-INTRADAY_DAY = dt.date(2026, 4, 15)
-
 # Zone of report days (dates of event_timestamp).
 REPORT_TIME_ZONE = "UTC"
 

@@ -43,6 +43,11 @@ def scan_shards(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return events.where(F.col("shard_date").between(F.lit(start), F.lit(end)))
 
 
+def newest_shard(events: DataFrame) -> dt.date | None:
+    """The latest shard stored; None for an empty export."""
+    return events.agg(F.max("shard_date")).first()[0]
+
+
 def default_range(
     end: dt.date, start: dt.date | None = None, days: int = DEFAULT_WINDOW_DAYS
 ) -> tuple[dt.date, dt.date]:

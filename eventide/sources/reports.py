@@ -7,9 +7,12 @@ else under ``spark.sql.warehouse.dir``.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.sources.storage import shared_dir
+from eventide.sources.storage import remove_made, shared_dir
 
 REPORTS_DIR_CONF = "spark.eventide.reports.dir"
 
@@ -39,11 +42,38 @@ def write_report(
     partitioning of a large result. The returned frame is the stored table,
     with the same columns and types.
     """
-    spark = report.sparkSession
-    path = report_path(spark, name, root)
-    out = report if files is None else report.coalesce(files)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.schema(report.schema).parquet(path)
+    return write_reports({name: report}, root, files)[name]
+
+
+def write_reports(
+    reports: dict[str, DataFrame], root: str | None = None, files: int | None = 1
+) -> dict[str, DataFrame]:
+    """Replace the stored tables of all ``reports``, by name, and return them read back.
+
+    Everything is computed into a folder of its own first, the reports side by
+    side. The named tables are replaced only when all have succeeded, so a failed
+    run leaves the last good ones as they were.
+    """
+    if not reports:
+        return {}
+    spark = next(iter(reports.values())).sparkSession
+    paths = {name: report_path(spark, name, root) for name in reports}
+    staged = f"{(root or reports_root(spark)).rstrip('/')}/_staged-{uuid.uuid4().hex}"
+
+    def compute(name: str) -> None:
+        report = reports[name]
+        (report if files is None else report.coalesce(files)).write.parquet(f"{staged}/{name}")
+
+    def publish(name: str) -> None:
+        spark.read.schema(reports[name].schema).parquet(f"{staged}/{name}").write.mode("overwrite").parquet(paths[name])
+
+    try:
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            list(pool.map(compute, reports))
+            list(pool.map(publish, reports))
+    finally:
+        remove_made(spark, staged)
+    return {name: spark.read.schema(report.schema).parquet(paths[name]) for name, report in reports.items()}
 
 
 def read_report(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:

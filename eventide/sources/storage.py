@@ -2,9 +2,41 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
+class FileStatus:
+    """What lies at a path; a file written anew has another version, a folder never has."""
+
+    is_folder: bool
+    version: str
+
+
+def _file_system(spark: SparkSession, path: str):
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def file_status(spark: SparkSession, path: str) -> FileStatus | None:
+    """Status of a path in any store that Spark reads; None if nothing is there."""
+    files, place = _file_system(spark, path)
+    if not files.exists(place):
+        return None
+    found = files.getFileStatus(place)
+    if found.isDirectory():
+        return FileStatus(True, "")
+    return FileStatus(False, f"{found.getModificationTime()}-{found.getLen()}")
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    files, place = _file_system(spark, path)
+    files.delete(place, True)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, else the warehouse folder."""
     for key in ("spark.checkpoint.dir", "spark.sql.warehouse.dir"):

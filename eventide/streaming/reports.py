@@ -36,7 +36,7 @@ from eventide.sources.storage import shared_dir
 # Version of the streams' aggregates and state. A checkpoint can only be
 # resumed by the query that wrote it, so this is part of every stream's
 # identity and is raised whenever an aggregate below changes.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,8 @@ def read_event_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """New event files under ``folder`` (optionally only names matching ``file_glob``)."""
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    # Old shards may arrive at any time: no file is too old to be read.
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", "36500d")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -80,7 +81,7 @@ def _in_range(start: dt.date, end: dt.date):
 
 def _replace_table(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        batch.repartition(1).write.mode("overwrite").parquet(path)
 
     return write
 

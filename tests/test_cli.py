@@ -1,8 +1,12 @@
 """The command line lists every job and runs one."""
 
+import datetime as dt
 import tempfile
 
+import pytest
+
 from eventide.__main__ import job_names, main
+from eventide.plans import jobs
 
 
 def test_every_job_is_listed():
@@ -24,10 +28,12 @@ def test_trailing_window_takes_its_end_date(spark, sf001):
     assert min(days).isoformat() == "2026-03-02" and max(days).isoformat() == "2026-04-01"
 
 
-def test_default_window_is_the_configured_one(spark, sf001):
-    from eventide.plans import jobs, settings
+def test_without_dates_the_window_ends_at_the_newest_shard(spark, sf001):
+    days = sorted(r.shard_date for r in jobs.scan_shards(spark, sf001).select("shard_date").distinct().collect())
+    assert (days[0], days[-1], len(days)) == (dt.date(2026, 3, 15), dt.date(2026, 4, 14), 31)
+
 
-    default = jobs.conversion_rate(spark, sf001)
-    explicit = jobs.conversion_rate(spark, sf001, settings.REPORT_START, settings.REPORT_END)
-    assert sorted(default.collect()) == sorted(explicit.collect())
-    assert (settings.REPORT_END - settings.REPORT_START).days == settings.REPORT_DAYS - 1
+def test_options_that_a_job_does_not_take_are_refused(sf001, capsys):
+    with pytest.raises(SystemExit):
+        main(["stream_intraday_purchases", sf001, "--start", "2020-01-01"])
+    assert "does not take --start" in capsys.readouterr().err

@@ -83,11 +83,11 @@ def test_event_param_reads_the_first_entry_and_handles_missing_lists(spark):
 
 def test_strict_event_param_fails_the_job_on_a_repeated_key(spark):
     rows = [event(1, 1, 1, "x", "IOS", "u", [param("content", "a"), param("content", "b")])]
-    frame = events_frame(spark, rows).select(params.strict_event_param("content"))
+    frame = events_frame(spark, rows).where(params.has_single_param("content", F.lit(True)))
     with pytest.raises(Exception, match="repeated"):
         frame.collect()
     ok = events_frame(spark, [event(1, 1, 1, "x", "IOS", "u", [param("content", "a")])])
-    assert ok.select(params.strict_event_param("content")).first()[0] == "a"
+    assert ok.where(params.has_single_param("content", F.lit(True))).select(params.event_param("content")).first()[0] == "a"
 
 
 def test_has_param_like_is_case_sensitive_and_underscore_is_any_character(spark):
@@ -143,9 +143,10 @@ def test_rules_from_a_table_follow_priority_then_id(spark):
         (3, "s", "only_this", None, "event-rule", 5), (4, "s", None, None, None, 99),
         (5, "other", None, None, "elsewhere", 1),
     ], schema)
-    stored = rules.rules_from_table(table, "s")
+    stored = rules.ordered_rules(table, "s")
     rows = [("only_this", "zzz"), ("e", "abc"), ("e", "zzz")]
-    got = one(spark, rules.classify_by_rules(stored, F.col("c"), F.col("e")), rows, "e string, c string")
+    texts = spark.createDataFrame(rows, "e string, c string").coalesce(1).crossJoin(stored)
+    got = [r[0] for r in texts.select(rules.first_label(F.col("rules"), F.col("c"), F.col("e"))).collect()]
     assert got == ["event-rule", "first-id", None]
 
 
