@@ -65,7 +65,7 @@ def test_refresh_without_heavy_devices_equals_reports_on_filtered_rows(spark):
 
 
 def test_the_tables_test_device_is_left_out(spark, sf001):
-    events = scan_shards(read_events(spark, f"{sf001}/app_events.parquet"), *jobs._window(None, None))
+    events = scan_shards(read_events(spark, f"{sf001}/app_events.parquet"), *jobs._window(spark, sf001, None, None))
     heavy = [r.user_pseudo_id for r in heavy_devices(events, 5.0).collect()]
     assert len(heavy) == 1
     counts = dict(jobs.refresh_reports_without_heavy_devices(spark, sf001).collect())
