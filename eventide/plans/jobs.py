@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions import amounts, dates, formatting, params, rules, text
-from eventide.operators import aggregates, filters, joins, ordering, quality, sets, windows
+from eventide.operators import aggregates, filters, journeys, joins, ordering, quality, sets, windows
 from eventide.plans import refresh, reports
 from eventide.plans import settings as cfg
 from eventide.plans.events import (
@@ -1017,3 +1017,83 @@ def purchases_in_twd(
         F.coalesce(amounts.exact_sum(F.col("amount") * F.col("rate")), F.lit(0.0)).alias("revenue_twd"),
         F.count_if(F.col("amount").isNotNull() & F.col("rate").isNull()).alias("unconverted"),
     )
+
+
+# ------------------------------------------------------------ users over time
+
+
+def first_session_rows(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
+    """Each user's earliest session start as a whole row, to see where new users come from."""
+    start, end = _window(spark, data_dir, start, end)
+    rows = _events(spark, data_dir, start, end, EXPORT_SCHEMA).where(filters.name_in(SESSION_START)).select(
+        "user_pseudo_id", "event_timestamp", "event_bundle_sequence_id", "platform",
+        F.col("geo.country").alias("country"), F.col("app_info.version").alias("app_version"),
+    )
+    return journeys.first_rows(rows, "user_pseudo_id", rows.columns[1:])
+
+
+def _active_days(events: DataFrame, tz: str) -> DataFrame:
+    return events.where(filters.name_in(SESSION_START)).select(
+        F.col("user_pseudo_id").alias("user"), dates.local_date("event_timestamp", tz).alias("date")
+    )
+
+
+def active_users(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
+    """Distinct users per day, 7 days and 28 days, and how many of a month's users come on a day.
+
+    All shards are read, since late events count on the day they happened.
+    Without a start the last 18 days are reported.
+    """
+    _, end = _window(spark, data_dir, start, end)
+    start = start or end - dt.timedelta(days=17)
+    return journeys.active_users(_active_days(_export(spark, data_dir), tz), start, end)
+
+
+def retention_cohorts(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
+    """How many of each day's new users had a session so many days later."""
+    return journeys.retention(_active_days(_events(spark, data_dir, start, end), tz))
+
+
+def purchase_funnel(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
+    """Users per platform who get from viewing an item to paying, step by step."""
+    ensure_checkpoint_dir(spark)
+    steps = ("view_item", "add_to_cart", "begin_check", "checkout_progress", PURCHASE)
+    return journeys.funnel(_events(spark, data_dir, start, end), steps)
+
+
+def daily_visits(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
+    """Visits per day, their mean length, and how many had one moment only or ended in a purchase."""
+    visits = journeys.visits(_events(spark, data_dir, start, end), PURCHASE)
+    buying = F.count_if("reached")
+    return visits.groupBy(dates.local_date("first", tz).alias("date")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(F.col("first") == F.col("last")).alias("bounces"),
+        (F.sum(F.col("last") - F.col("first")) / F.count(F.lit(1)) / 1e6).alias("avg_seconds"),
+        buying.alias("buying_visits"),
+        (buying / F.count(F.lit(1))).alias("conversion_rate"),
+    )
+
+
+def event_volume_check(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
+    """Each day's events per name and platform beside the usual number, to notice when the app stops sending one.
+
+    Without a start the last 17 days are reported.
+    """
+    _, end = _window(spark, data_dir, start, end)
+    start = start or end - dt.timedelta(days=16)
+    return journeys.weekday_volumes(_export(spark, data_dir), start, end)
