@@ -8,6 +8,8 @@ where notices stand.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,48 @@ persons to whom the Software is furnished to do so, subject to the following con
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
 Software."""
 _ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+#: The long names of the Creative Commons licences, each in the spellings in use.
+_CC_NAMES = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-NC": ["Attribution-NonCommercial", "Attribution-Non-Commercial"],
+    "BY-ND": ["Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivatives", "Attribution-No Derivative Works"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-Non-Commercial-Share Alike"],
+    "BY-NC-ND": [
+        "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs",
+        "Attribution-Non-Commercial-No Derivatives", "Attribution-Non-Commercial-No Derivative Works",
+    ],
+}
+#: Their versions, with what follows the number in the long name. Notices without a version are known too.
+_CC_VERSIONS = {"": "", "1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+_CC_STARTS = ["", "License:", "Licensed under", "Released under", "Published under", "Distributed under", "Available under"]
+_CC_SUBJECTS = ["work", "article", "document", "text", "content", "page", "book", "project", "dataset"]
+
+
+def _creative_commons() -> list[tuple[str, str]]:
+    """Notices of every Creative Commons licence and version, with its short and its long name."""
+    starts = _CC_STARTS + [f"This {subject} is licensed under" for subject in _CC_SUBJECTS]
+    found = []
+    for (terms, names), (version, scope) in product(_CC_NAMES.items(), _CC_VERSIONS.items()):
+        license = f"CC-{terms}-{version}".rstrip("-")
+        short = f"CC {terms} {version}"
+        wordings = [short, f"Creative Commons {terms} {version}"]
+        for name in names:
+            long = f"Creative Commons {name} {version}"
+            wordings += [long, f"{long} {scope}", f"{long} {scope} ({short})", f"{long} {scope} License ({short})"]
+        wordings += [f"{wording} License" for wording in wordings if not wording.endswith(")")]
+        notices = [f"{start} {article} {wording}" for start in starts for article in ("", "a", "the") for wording in wordings]
+        url = f"https://creativecommons.org/licenses/{terms.lower()}/{version}"
+        view = f"To view a copy of this license, visit {url}"
+        letter = "or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA."
+        whole = [notice for notice in notices if notice.startswith("This work ")] if version else []
+        notices += [f"{notice}. {end}" for notice in whole for end in (view, f"{view} {letter}")]
+        found += [(license, notice) for notice in dict.fromkeys(" ".join(notice.split()) for notice in notices)]
+        if version:
+            found += [(license, url), (license, view), (license, f"{view} {letter}")]
+    return found
+
+
 #: Known licence texts and notices by their usual short names.
 KNOWN_TEXTS = [
     ("MIT", _MIT_GRANT + _WARRANTY),
@@ -79,9 +123,8 @@ KNOWN_TEXTS = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    *_creative_commons(),
 ]
 
 

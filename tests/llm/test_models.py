@@ -73,6 +73,29 @@ def test_notices_of_all_documents(spark, tables):
     assert plain.join(found.where(F.array_contains("notices", "MIT")), "doc_id", "left_anti").count() == 0
 
 
+def test_every_licence_line_of_the_tables_is_found(spark):
+    lines = jobs.read(spark, f"{data_root()}/sf0.1", "documents").select(F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.where(F.col("line").rlike(r"(?i)\b(licen[sc]ed|released) under\b")).distinct()
+    found = {r["id"]: r["notices"] for r in licenses.find_licenses(lines, "line", "line").collect()}
+    assert len(found) == 4 and all(found.values())
+    assert found["Licensed under CC BY-NC 4.0."] == ["CC-BY-NC-4.0"]
+
+
+def test_creative_commons_notices(spark, documents):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Released under CC-BY-SA-3.0": "CC-BY-SA-3.0",
+        "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License (CC BY-NC 4.0)": "CC-BY-NC-4.0",
+        "This article is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License.": "CC-BY-ND-3.0",
+        "This work is licensed under CC BY-NC-SA 4.0. To view a copy of this license, visit "
+        "http://creativecommons.org/licenses/by-nc-sa/4.0/": "CC-BY-NC-SA-4.0",
+        "Creative Commons Attribution-Non-Commercial-No Derivative Works 2.5": "CC-BY-NC-ND-2.5",
+        "Licensed under CC BY-NC.": "CC-BY-NC",
+    }
+    out = {r["id"]: r["notices"] for r in licenses.find_licenses(documents(list(notices))).collect()}
+    assert [out[i] for i in range(len(notices))] == [[name] for name in notices.values()]
+
+
 def marked_text(html):
     """The text that a labelled page marks as its own."""
     runs = {}
