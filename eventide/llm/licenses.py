@@ -1,13 +1,15 @@
 """Licence texts and notices among documents, found by the digest of their canonical form.
 
-Copies of a licence differ in case, punctuation, line breaks, spelling and the
-copyright line. The canonical form drops these differences; its digest is looked
+Copies of a licence differ in case, punctuation, line breaks, spelling, title and
+copyright lines. The canonical form drops these differences; its digest is looked
 up among those of known texts. Whole documents are looked up, and their lines,
 where notices stand.
 """
 
 from __future__ import annotations
 
+import re
+from importlib import resources
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -106,11 +108,9 @@ def _creative_commons() -> list[tuple[str, str]]:
     return found
 
 
-#: Known licence texts and notices by their usual short names.
+#: Short licence texts and notices by their usual short names.
 KNOWN_TEXTS = [
     ("MIT", _MIT_GRANT + _WARRANTY),
-    ("MIT", "MIT License" + _MIT_GRANT + _WARRANTY),
-    ("MIT", "The MIT License (MIT)" + _MIT_GRANT + _WARRANTY),
     ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies." + _ISC_WARRANTY),
     ("0BSD", f"{_ISC_GRANT}." + _ISC_WARRANTY),
     ("BSD-2-Clause", _BSD_START + _BSD_WARRANTY),
@@ -128,13 +128,55 @@ KNOWN_TEXTS = [
 ]
 
 
+#: Lines that say who owns the text, and those that reserve all rights.
+_OWNER_LINES = (
+    r"(?im)^[^\p{L}\n]*(?:(?:copyright|\(c\)|©)\s*(?:\(c\)|©|\d{4}|[\[{<]).*|all rights reserved[^\p{L}\p{N}\n]*)$"
+)
+#: The owner whose name must not be used in advertising, in BSD licences.
+_OWNER_NAMES = r"neither the names? of .{1,120}? nor the names of"
+#: A line that only names a licence, such as "The MIT License (MIT)", and the version and address lines below it.
+_TITLE = (
+    r"(?:(?![^\n]*\b(?:under|this)\b)(?:\S{1,30}+[ \t]++){0,7}licen[sc]e(?=[ \t]*+(?:[^\p{L} \t]|version|v\d|text))[^\n]{0,60}"
+    r"|creative commons legal code|cc0 1\.0 universal|mit|isc|0bsd|bsd[ -]\d[ -]clause)[^\p{L}\p{N}\n]*+\n"
+)
+_TITLES = (
+    rf"(?i)\A[^\p{{L}}\p{{N}}]*+{_TITLE}"
+    rf"(?:[^\p{{L}}\p{{N}}]*+(?:{_TITLE}|(?:version \d[^\n]{{0,40}}|https?://\S{{1,80}})[^\p{{L}}\p{{N}}\n]*+\n))*"
+)
+#: Where the terms of a long licence end. Advice on how to apply them follows, and many copies leave it out or fill it in.
+_END = "END OF TERMS AND CONDITIONS"
+_EXAMPLE = "Copyright [yyyy]"
+#: The address of the Free Software Foundation, which has moved, in its licences; newer copies name web pages instead.
+_FSF_ADDRESS = r"(?:51 Franklin|59 Temple|675 Mass)[^<>]{10,50}?USA"
+_FSF_ADDRESSES = [
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "https://fsf.org/",
+]
+_FSF_LETTER = rf"write to the Free\s+Software\s+Foundation,\s+Inc\.,\s+{_FSF_ADDRESS}"
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """The full texts of common licences, with and without the advice after their terms."""
+    found = []
+    for file in sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda file: file.name):
+        license, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END)
+        for form in dict.fromkeys((text, text.partition(_EXAMPLE)[0], terms + end, terms)):
+            found.append((license, form))
+            if re.search(_FSF_ADDRESS, form):
+                found += [(license, re.sub(_FSF_ADDRESS, address, form)) for address in _FSF_ADDRESSES]
+                online = re.sub(_FSF_LETTER, "see https://www.gnu.org/licenses/", form)
+                found.append((license, re.sub(_FSF_ADDRESS, "https://fsf.org/", online)))
+    return found
+
+
 def canonical(text: Column) -> Column:
-    """The text without copyright lines, case and punctuation, in one spelling and with single blanks."""
-    text = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(copyright|\(c\)|©)\s*(\(c\)|©|\d{4}).*$", " ")
+    """The text without title and copyright lines, case and punctuation, in one spelling and with single blanks."""
+    text = F.regexp_replace(F.regexp_replace(text, _OWNER_LINES, " "), _TITLES, " ")
     text = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(text)
+    return F.trim(F.regexp_replace(text, _OWNER_NAMES, "neither the name of the copyright owner nor the names of"))
 
 
 def find_licenses(
@@ -151,7 +193,7 @@ def find_licenses(
     """
     spark = docs.sparkSession
     if known is None:
-        known = spark.createDataFrame(KNOWN_TEXTS, "license string, text string")
+        known = spark.createDataFrame(KNOWN_TEXTS + whole_texts(), "license string, text string")
     digests = (
         known.select("license", canonical(F.col("text")).alias("form")).where(F.col("form") != "")
         .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("license").alias("license"))

@@ -96,6 +96,30 @@ def test_creative_commons_notices(spark, documents):
     assert [out[i] for i in range(len(notices))] == [[name] for name in notices.values()]
 
 
+def test_whole_licence_texts_as_they_are_copied(spark, documents):
+    full = {}
+    for name, text in licenses.whole_texts():
+        full.setdefault(name, text)
+    short = {}
+    for name, text in licenses.KNOWN_TEXTS:
+        short.setdefault(name, text)
+    # The owners are made up for the test.
+    owner = "Copyright (c) 2015, Some Owner\nAll rights reserved.\n\n"
+    apache = full["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2015 Some Owner")
+    copies = [(name, full[name]) for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0")] + [
+        ("Apache-2.0", apache),
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+        ("GPL-2.0", full["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+        ("BSD-2-Clause", "BSD 2-Clause License\n\n" + owner + short["BSD-2-Clause"]),
+        ("BSD-3-Clause", "The 3-Clause BSD License\n====\n" + owner + short["BSD-3-Clause"].replace("the copyright holder nor", "Some Owner nor")),
+        ("MIT", owner + "# The MIT License (MIT)\n\n" + short["MIT"]),
+        (None, "The MIT License\nA story about it."),
+        (None, apache[:-200]),
+    ]
+    out = {r["id"]: r["license"] for r in licenses.find_licenses(documents([text for _, text in copies])).collect()}
+    assert [out[i] for i in range(len(copies))] == [name for name, _ in copies]
+
+
 def marked_text(html):
     """The text that a labelled page marks as its own."""
     runs = {}
