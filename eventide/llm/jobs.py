@@ -14,7 +14,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, licenses, lines, nearest, pages, quality, sharding, simhash, tokens, toxicity
+from eventide.llm import (
+    decontamination, licenses, lines, manifest, nearest, pages, quality, sharding, simhash, tokens, toxicity,
+)
 from eventide.sources.storage import shared_dir
 
 #: Texts with this toxicity or more count as toxic, and texts with this quality or more as good.
@@ -143,3 +145,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one, by inner product; one row for each pair."""
     found = nearest.nearest_by_product(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def tampered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs from a manifest of all documents, and what they say about copies of which half lost their line breaks."""
+    documents = read(spark, data_dir, "documents")
+    text = F.col("text")
+    spoilt = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False))
+
+    def digest(text: Column) -> Column:
+        return manifest.record_digest(*[F.col(name) for name in ("doc_id", "source", "lang", "n_chars")], text)
+
+    records = documents.select(
+        "doc_id", "source", digest(text).alias("leaf"),
+        digest(F.when(spoilt, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)).alias("copy"),
+    )
+    proofs = manifest.prove(manifest.build_manifest(records, "leaf", "source", "doc_id"))
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256"),
+        manifest.fold(F.col("copy"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
