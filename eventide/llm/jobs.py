@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    decontamination, licenses, lines, manifest, nearest, pages, quality, sharding, simhash, tokens, toxicity,
+    decontamination, licenses, lines, manifest, nearest, pages, quality, sharding, simhash, tokens, toxicity, warc,
 )
 from eventide.sources.storage import shared_dir
 
@@ -165,3 +165,13 @@ def tampered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256"),
         manifest.fold(F.col("copy"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archives of all pages hold for each: its payload's length and digest, and the page with the same payload."""
+    pages = read(spark, data_dir, "pages")
+    archives = warc.write_archives(pages, f"{shared_dir(spark)}/eventide/archives/{uuid.uuid4().hex}")
+    ids = pages.schema["page_id"].dataType
+    return warc.read_pages(archives).select(
+        F.col("id").cast(ids).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(ids).alias("refers_to")
+    )
