@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import (
-    decontamination, licenses, lines, manifest, nearest, pages, quality, sharding, simhash, tokens, toxicity, warc,
+    decontamination, licenses, lines, manifest, nearest, pages, quality, sharding, simhash, spelling, tokens, toxicity, warc,
 )
 from eventide.sources.storage import shared_dir
 
@@ -25,6 +25,8 @@ GOOD_SCORE = 0.5
 #: Words in a shingle and most differing bits of near duplicates.
 SHINGLE, DISTANCE = 4, 4
 BENCHMARK_WINDOW = 10
+#: One in so many distinct words of a document is misspelt on purpose, to have variants whose form is known.
+MISSPELT = 31
 SHARDS = 40
 #: Bytes that a record takes besides its text.
 RECORD_BYTES = 16
@@ -175,3 +177,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_pages(archives).select(
         F.col("id").cast(ids).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(ids).alias("refers_to")
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the documents that are found twice or more, each with the more frequent spelling it stems from."""
+    words = spelling.count_words(read(spark, data_dir, "documents"), noise=MISSPELT).where("n >= 2")
+    return spelling.group_variants(words)
