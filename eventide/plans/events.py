@@ -97,6 +97,7 @@ def event_facts(
     keys: tuple[str, ...] = SUMMARY_KEYS,
     amount: bool = True,
     day_for: tuple[str, ...] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per event: the fields the reports group by, derived once, and the amount.
 
@@ -105,6 +106,7 @@ def event_facts(
     are only computed for the event names that carry them; for other rows
     they are NULL. With ``day_for`` only those event names keep their day,
     so rows nobody reads per day are not split by day.
+    ``keep`` names columns of ``events`` that are passed on.
     """
     unknown = [k for k in keys if k not in SUMMARY_KEYS]
     if unknown:
@@ -113,7 +115,7 @@ def event_facts(
     if day_for is not None:
         columns["day"] = F.when(F.col("event_name").isin(list(day_for)), columns["day"])
     wanted = list(dict.fromkeys(("event_name",) + tuple(keys))) + (["amount"] if amount else [])
-    return events.select(*[columns[k].alias(k) for k in wanted])
+    return events.select(*keep, *[columns[k].alias(k) for k in wanted])
 
 
 def event_summary(

@@ -14,11 +14,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventide.functions import amounts, dates, formatting, params, rules, text
 from eventide.operators import aggregates, filters, journeys, joins, ordering, quality, sets, windows
-from eventide.plans import refresh, reports
+from eventide.plans import cleaning, refresh, reports
 from eventide.plans import settings as cfg
 from eventide.plans.events import (
     BANNER_CLICK,
@@ -46,7 +45,7 @@ Date = dt.date | None
 
 def _window(spark, data_dir: str, start: Date, end: Date, table: str = cfg.EVENTS_TABLE) -> tuple[dt.date, dt.date]:
     """The range; without an end it ends at the newest stored shard, so a scheduled run moves on by itself."""
-    end = end or sources.newest_shard(_export(spark, data_dir, table=table)) or dt.date.today()
+    end = end or sources.newest_shard(spark, data_dir, table) or dt.date.today()
     start = start or end - dt.timedelta(days=cfg.REPORT_DAYS - 1)
     return start, end
 
@@ -771,11 +770,33 @@ def refresh_mailed_reports(
     return refresh.refresh_mailed_reports(_export(spark, data_dir), start, end, tz)
 
 
+def scheduled_run(
+    spark: SparkSession, data_dir: str, run_time: dt.datetime | None = None, tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
+    """The whole scheduled refresh as of ``run_time``, by default now; the reports with what the digest needs.
+
+    The range ends on the run's date, whatever shards are there.
+    """
+    return refresh.scheduled_run(_export(spark, data_dir), run_time or dt.datetime.now(dt.timezone.utc), tz)
+
+
+def banner_revenue(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+) -> DataFrame:
+    """Which home banners sell: purchases credited to the user's last banner click in the week before."""
+    return reports.banner_revenue(_events(spark, data_dir, start, end))
+
+
+def clean_event_log(spark: SparkSession, data_dir: str, tz: str = cfg.APP_TIME_ZONE) -> DataFrame:
+    """Store a clean event log and the events set aside from all shards; where each shard's rows went."""
+    return cleaning.clean_event_log(_export(spark, data_dir, EXPORT_SCHEMA), tz)
+
+
 # ------------------------------------------------------------ streaming
 
 
 def _stream_report(
-    spark, data_dir, table, name, start, end, tz, starter, schema, max_files=None, every=None
+    spark, data_dir, table, name, start, end, tz, starter, max_files=None, every=None
 ) -> DataFrame:
     """Run a report stream over the table's new files; the stored table.
 
@@ -794,24 +815,7 @@ def _stream_report(
     events = streams.read_event_stream(spark, folder, glob, max_files)
     trigger = {"processingTime": every} if every else None
     streams.run_to_completion(starter(events, start, end, tz, locations, trigger=trigger))
-    if file_status(spark, locations.table) is None:
-        raise FileNotFoundError(f"no event files in {path}")
-    return spark.read.schema(schema).parquet(locations.table)
-
-
-def _purchases_schema():
-    return T.StructType([
-        T.StructField("date", T.DateType()), T.StructField("orders", T.LongType()),
-        T.StructField("sessions", T.LongType()), T.StructField("conversion_rate", T.DoubleType()),
-        T.StructField("revenue", T.DoubleType()), T.StructField("revenue_millions", T.DoubleType()),
-    ])
-
-
-def _banners_schema():
-    return T.StructType([
-        T.StructField("topic", T.StringType()), T.StructField("store", T.StringType()),
-        T.StructField("clicks", T.LongType()),
-    ])
+    return streams.read_stored(spark, locations)
 
 
 def stream_daily_purchases(
@@ -823,8 +827,7 @@ def stream_daily_purchases(
     start, end = _window(spark, data_dir, start, end)
     return _stream_report(
         spark, data_dir, cfg.EVENTS_TABLE, "stream_daily_purchases", start, end, tz,
-        streams.daily_purchases_stream, _purchases_schema(),
-        max_files_per_trigger, every,
+        streams.daily_purchases_stream, max_files_per_trigger, every,
     )
 
 
@@ -836,8 +839,7 @@ def stream_intraday_purchases(
     day = _window(spark, data_dir, day, day, cfg.INTRADAY_TABLE)[1]
     return _stream_report(
         spark, data_dir, cfg.INTRADAY_TABLE, "stream_intraday_purchases", day, day, tz,
-        streams.daily_purchases_stream, _purchases_schema(),
-        max_files_per_trigger, every,
+        streams.daily_purchases_stream, max_files_per_trigger, every,
     )
 
 
@@ -850,8 +852,7 @@ def stream_top_banners(
     start, end = _window(spark, data_dir, start, end)
     return _stream_report(
         spark, data_dir, cfg.EVENTS_TABLE, "stream_top_banners", start, end, tz,
-        streams.top_banners_stream, _banners_schema(),
-        max_files_per_trigger, every,
+        streams.top_banners_stream, max_files_per_trigger, every,
     )
 
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.dates import range_label
@@ -28,8 +30,8 @@ from eventide.plans.events import (
     event_summary,
 )
 from eventide.sources.storage import ensure_checkpoint_dir
-from eventide.plans.settings import ALL_REPORTS, MAILED_REPORTS
-from eventide.sources.events import scan_shards
+from eventide.plans.settings import ALL_REPORTS, MAILED_REPORTS, REPORT_DAYS
+from eventide.sources.events import default_range, scan_shards
 from eventide.sources.reports import write_reports
 
 # Event names read by at least one report.
@@ -112,3 +114,19 @@ def refresh_mailed_reports(
     """Refresh only the reports sent in the digest, with the digest's range label."""
     counts = refresh_reports(events, start, end, tz, MAILED_REPORTS, root)
     return counts.withColumn("range_label", range_label(start, end))
+
+
+def scheduled_run(events: DataFrame, run_time: dt.datetime, tz: str, root: str | None = None) -> DataFrame:
+    """Refresh all six reports for the trailing shards up to the run's date; what the digest needs, one row per report.
+
+    ``run_time`` is an aware time; its date in ``tz`` is the last shard read. The
+    six tables are replaced together, and a run that fails leaves them unchanged.
+    """
+    if run_time.tzinfo is None:
+        raise ValueError("run_time needs a time zone")
+    run_date = run_time.astimezone(ZoneInfo(tz)).date()
+    start, end = default_range(run_date, days=REPORT_DAYS)
+    return refresh_reports(events, start, end, tz, root=root).select(
+        "report", "row_count", F.col("report").isin(list(MAILED_REPORTS)).alias("mailed"),
+        F.lit(f"{run_date.year}/{run_date.month}/{run_date.day}").alias("run_date"), range_label(start, end).alias("range_label"),
+    )

@@ -12,11 +12,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.amounts import exact_sum
+from eventide.functions.amounts import exact_sum, purchase_amount
 from eventide.functions.dates import local_date
 from eventide.functions.formatting import round_half_even
 from eventide.operators.filters import name_in
-from eventide.operators.joins import rate_per_baseline, residual_count
+from eventide.operators.joins import join_latest_before, rate_per_baseline, residual_count
 from eventide.operators.aggregates import column_totals
 from eventide.operators.ordering import top_k, trim_leading_days
 from eventide.operators.sets import append_labelled_row
@@ -29,6 +29,7 @@ from eventide.plans.events import (
     SESSION_ACTIONS,
     SESSION_START,
     UI_OPERATION,
+    event_facts,
 )
 
 SESSION_ROW = "Session Start"
@@ -45,6 +46,8 @@ INPUTS = {
     "top_banners": ((BANNER_CLICK,), ("topic", "store"), False),
 }
 TOP_BANNERS = 30
+# A purchase is credited to a banner clicked in the seven days before it.
+BANNER_CREDIT_MICROS = 7 * 24 * 3_600 * 1_000_000
 LEADING_DAYS_DROPPED = 2
 
 
@@ -273,6 +276,28 @@ def top_banners(summary: DataFrame, k: int = TOP_BANNERS) -> DataFrame:
     return top_k(banner_pairs(summary), k, banner_order())
 
 
+def banner_revenue(events: DataFrame, within: int = BANNER_CREDIT_MICROS) -> DataFrame:
+    """Per (topic, store): clicks, and the purchases and revenue credited to them.
+
+    A purchase is credited once, to its user's last banner click at or before it and
+    at most ``within`` microseconds earlier; of clicks at the same time, to the
+    smallest topic, then store. Repeated rows count.
+    """
+    user, time = "user_pseudo_id", "event_timestamp"
+    clicks = event_facts(events.where(name_in(BANNER_CLICK)), "UTC", ("topic", "store"), False, keep=(user, time)).where(
+        F.col("topic").isNotNull() & (F.col("topic") != F.lit("null"))
+    )
+    purchases = events.where(name_in(PURCHASE)).select(user, time, purchase_amount().alias("amount"))
+    credited = join_latest_before(purchases, clicks.select(user, time, "topic", "store"), user, time, within, name="click")
+    orders = credited.where(F.col("click").isNotNull()).select("click.topic", "click.store", "amount", F.lit(True).alias("bought"))
+    either = clicks.select("topic", "store").unionByName(orders, allowMissingColumns=True)
+    return either.groupBy("topic", "store").agg(
+        F.count_if(F.col("bought").isNull()).alias("clicks"),
+        F.count("bought").alias("orders"),
+        F.coalesce(exact_sum(F.col("amount")), F.lit(0.0)).alias("revenue"),
+    )
+
+
 # --------------------------------------------------------------- daily KPIs
 
 

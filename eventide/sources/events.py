@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventide.schema import EVENT_SCHEMA
+from eventide.sources.storage import list_names
 
 DEFAULT_WINDOW_DAYS = 31
 
@@ -43,9 +44,18 @@ def scan_shards(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return events.where(F.col("shard_date").between(F.lit(start), F.lit(end)))
 
 
-def newest_shard(events: DataFrame) -> dt.date | None:
-    """The latest shard stored; None for an empty export."""
-    return events.agg(F.max("shard_date")).first()[0]
+def newest_shard(spark: SparkSession, data_dir: str, name: str) -> dt.date | None:
+    """The latest shard stored in table ``name``; None for an empty one.
+
+    If there is a folder for each shard, the names tell, and no shard is opened.
+    Only a table without such folders is read, one column of it.
+    """
+    prefix = "shard_date="
+    folders = [found[len(prefix) :] for found in list_names(spark, table_path(data_dir, name)) if found.startswith(prefix)]
+    days = [dt.date.fromisoformat(day) for day in folders if day[:1].isdigit()]
+    if days:
+        return max(days)
+    return read_table(spark, data_dir, name, EVENT_SCHEMA).agg(F.max("shard_date")).first()[0]
 
 
 def default_range(

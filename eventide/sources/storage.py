@@ -31,6 +31,18 @@ def file_status(spark: SparkSession, path: str) -> FileStatus | None:
     return FileStatus(False, f"{found.getModificationTime()}-{found.getLen()}")
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    files, place = _file_system(spark, path)
+    return [found.getPath().getName() for found in files.listStatus(place)] if files.exists(place) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with the folders above it."""
+    files, place = _file_system(spark, path)
+    files.create(place, False).close()
+
+
 def remove_made(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller has made in this run."""
     files, place = _file_system(spark, path)

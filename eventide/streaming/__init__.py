@@ -4,6 +4,7 @@ from eventide.streaming.reports import (
     StreamLocations,
     daily_purchases_stream,
     read_event_stream,
+    read_stored,
     run_to_completion,
     stream_locations,
     top_banners_stream,
@@ -13,6 +14,7 @@ __all__ = [
     "StreamLocations",
     "daily_purchases_stream",
     "read_event_stream",
+    "read_stored",
     "run_to_completion",
     "stream_locations",
     "top_banners_stream",

@@ -9,7 +9,7 @@ report would. State is one row per day (daily purchases) or per banner pair
 
 After every trigger the complete aggregate is handed to ``foreachBatch``,
 which finishes the report exactly as the batch job does and replaces the
-stored table. Rewriting the same batch after a failure gives the same table,
+stored table in one step. Rewriting the same batch after a failure gives the same table,
 so the output is exactly-once.
 """
 
@@ -30,13 +30,14 @@ from eventide.plans import reports
 from eventide.plans.events import BANNER_CLICK, PURCHASE, SESSION_START, event_facts
 from eventide.schema import EVENT_SCHEMA
 from eventide.functions.amounts import purchase_amount
-from eventide.sources.storage import shared_dir
+from eventide.sources.reports import read_report, report_path, write_report
+from eventide.sources.storage import remove_made, shared_dir
 
 
 # Version of the streams' aggregates and state. A checkpoint can only be
 # resumed by the query that wrote it, so this is part of every stream's
 # identity and is raised whenever an aggregate below changes.
-STATE_FORMAT = 3
+STATE_FORMAT = 4
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,25 @@ def _in_range(start: dt.date, end: dt.date):
 
 
 def _replace_table(path: str):
+    """A function that publishes each batch as the table at ``path``, and removes what it published two batches ago."""
+    root, name = path.rsplit("/", 1)
+    made: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.repartition(1).write.mode("overwrite").parquet(path)
+        write_report(batch.repartition(1), name, root)
+        made.append(report_path(batch.sparkSession, name, root))
+        if len(made) > 2:
+            remove_made(batch.sparkSession, made.pop(0))
 
     return write
 
 
+def read_stored(spark: SparkSession, locations: StreamLocations) -> DataFrame:
+    """The report that a stream has stored last."""
+    root, name = locations.table.rsplit("/", 1)
+    return read_report(spark, name, root)
+
+
 def daily_purchases_stream(
     events: DataFrame,
     start: dt.date,

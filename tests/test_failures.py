@@ -33,7 +33,7 @@ def test_a_failed_refresh_leaves_all_stored_reports(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         write_reports({"one": spark.range(9).toDF("one"), "two": broken}, root)
     assert [read_report(spark, name, root).count() for name in old] == [3, 3]
-    assert sorted(x.name for x in tmp_path.iterdir()) == ["one", "two"]
+    assert [len(list((tmp_path / name).iterdir())) for name in old] == [1, 1]
 
 
 def test_strict_content_fails_whatever_is_read(spark, sf001):

@@ -11,6 +11,7 @@ from eventide.schema import EVENT_SCHEMA
 from eventide.streaming import (
     StreamLocations,
     daily_purchases_stream,
+    read_stored,
     run_to_completion,
     top_banners_stream,
 )
@@ -26,7 +27,7 @@ def arrive(spark, folder, rows):
 def stream_once(spark, folder, starter, locations, **kwargs):
     events = spark.readStream.schema(EVENT_SCHEMA).parquet(folder)
     run_to_completion(starter(events, START, END, "UTC", locations, **kwargs))
-    return spark.read.parquet(locations.table)
+    return read_stored(spark, locations)
 
 
 def batch_purchases(spark, rows):
@@ -85,4 +86,4 @@ def test_one_file_per_micro_batch_gives_the_same_report(spark):
     query = daily_purchases_stream(events, START, END, "UTC", locations)
     run_to_completion(query)
     assert len(query.recentProgress) >= 4
-    assert as_rows(spark.read.parquet(locations.table)) == as_rows(batch_purchases(spark, GOLDEN_ROWS))
+    assert as_rows(read_stored(spark, locations)) == as_rows(batch_purchases(spark, GOLDEN_ROWS))
