@@ -32,6 +32,13 @@ def local_date(timestamp_micros: Column | str, tz: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall).cast("date")
 
 
+def day_end(day: Column | str, tz: str = "UTC") -> Column:
+    """When a calendar day of zone ``tz`` ends, in microseconds since 1970-01-01 00:00 UTC."""
+    midnight = F.date_add(_as_column(day), 1).cast("timestamp_ntz")
+    utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), midnight)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), utc_wall)
+
+
 def date_key(day: Column | str) -> Column:
     """``yyyyMMdd`` text of a date, the shard naming of the export."""
     return F.date_format(_as_column(day), "yyyyMMdd")

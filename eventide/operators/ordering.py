@@ -50,6 +50,26 @@ def number_rows(
     )
 
 
+def count_lower(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """``rows`` with the number of rows that have a strictly lower ``value``, so equal values get equal numbers.
+
+    Rows are counted for each value first. The values are split into ranges, and only
+    the sums of whole ranges are added up in one place. Values must not be null.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias(_SIZE))
+    ranged = counts.repartitionByRange(value).withColumn(_PART, F.spark_partition_id()).checkpoint()
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(_PART).agg(F.sum(_SIZE).alias(_OFFSET)).select(
+        _PART, F.coalesce(F.sum(_OFFSET).over(before), F.lit(0)).alias(_OFFSET)
+    )
+    in_range = Window.partitionBy(_PART).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    lower = ranged.withColumn(_LOCAL, F.coalesce(F.sum(_SIZE).over(in_range), F.lit(0)))
+    # One row per range partition: a size bounded by the partition count.
+    found = lower.join(F.broadcast(offsets), _PART).select(value, (F.col(_LOCAL) + F.col(_OFFSET)).cast("long").alias(name))
+    return rows.join(found, value)
+
+
 def sort_rows(rows: DataFrame, order: Sequence[Column], name: str = "place") -> DataFrame:
     """All rows with their 1-based place in ``order``, ordered by it."""
     placed = number_rows(rows, order, name)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import amounts, dates, formatting, params, rules, text
-from eventide.operators import aggregates, filters, journeys, joins, ordering, quality, sets, windows
+from eventide.operators import aggregates, filters, journeys, joins, ordering, quality, related, sets, windows
 from eventide.plans import cleaning, refresh, reports
 from eventide.plans import settings as cfg
 from eventide.plans.events import (
@@ -33,7 +33,7 @@ from eventide.plans.events import (
     content,
     event_summary,
 )
-from eventide.schema import EVENT_SCHEMA, EXPORT_SCHEMA, LABEL_RULES_SCHEMA
+from eventide.schema import EVENT_SCHEMA, EXPORT_SCHEMA, LABEL_RULES_SCHEMA, RECEIPTS_SCHEMA
 from eventide.sources import events as sources
 from eventide.sources import reports as sinks
 from eventide.sources import sql as sql_source
@@ -1098,3 +1098,73 @@ def event_volume_check(
     _, end = _window(spark, data_dir, start, end)
     start = start or end - dt.timedelta(days=16)
     return journeys.weekday_volumes(_export(spark, data_dir), start, end)
+
+
+def related_items(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, k: int = 10,
+) -> DataFrame:
+    """For each item, the ``k`` items most often viewed by the same users, to recommend on the home screen."""
+    views = _named(spark, data_dir, start, end, "view_item").select(
+        F.col("user_pseudo_id").alias("user"), params.event_param("item_id").alias("item")
+    )
+    return related.related_items(views, k).withColumnRenamed("item", "item_id")
+
+
+def customer_scores(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
+    """Buyers scored from 1 to 5 by how recently, how often and for how much they bought, to choose who gets coupons.
+
+    A score tells which fifth of all buyers have less. Repeated rows count once.
+    """
+    rows = _events(spark, data_dir, start, end, EXPORT_SCHEMA).where(filters.name_in(PURCHASE))
+    buyers = (
+        rows.where(F.col("user_pseudo_id").isNotNull()).distinct().withColumn("amount", amounts.purchase_amount())
+        .groupBy("user_pseudo_id").agg(
+            F.max(dates.local_date("event_timestamp", tz)).alias("last_purchase"),
+            F.count(F.lit(1)).alias("orders"),
+            F.round(F.coalesce(amounts.exact_sum(F.col("amount")), F.lit(0.0)), 2).alias("revenue"),
+        )
+    )
+    ensure_checkpoint_dir(spark)
+    scored = buyers = buyers.checkpoint()
+    total = F.lit(buyers.count())
+    scores = {"recency_score": "last_purchase", "frequency_score": "orders", "money_score": "revenue"}
+    for score, value in scores.items():
+        scored = ordering.count_lower(scored, value, "lower").withColumn(
+            score, (F.floor(F.col("lower") * 5 / total) + 1).cast("int")
+        ).drop("lower")
+    return scored.select(*buyers.columns, *scores)
+
+
+def revenue_settling(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE, hours: tuple[int, ...] = (0, 1, 6, 24, 72),
+) -> DataFrame:
+    """How much of each day's orders and revenue had arrived so many hours after its end, to time the daily mail.
+
+    A purchase arrives when its upload batch was first received. One without a
+    receipt counts only in the final figures. Days and their ends are those of UTC
+    unless ``tz`` says otherwise.
+    """
+    start, end = _window(spark, data_dir, start, end)
+    batch = ["event_bundle_sequence_id", "shard_date"]
+    purchases = _events(spark, data_dir, start, end, EXPORT_SCHEMA).where(filters.name_in(PURCHASE)).select(
+        *batch, dates.local_date("event_timestamp", tz).alias("date"), amounts.purchase_amount().alias("amount")
+    )
+    log = sources.scan_shards(sources.read_table(spark, data_dir, cfg.RECEIPTS_TABLE, RECEIPTS_SCHEMA), start, end)
+    received = log.groupBy(*batch).agg(F.min("received_timestamp").alias("received"))
+
+    def arrived(condition):
+        revenue = amounts.exact_sum(F.when(condition, F.col("amount")))
+        return F.struct(F.count_if(condition).alias("orders"), F.coalesce(revenue, F.lit(0.0)).alias("revenue"))
+
+    late = F.col("received") - dates.day_end("date", tz)
+    daily = purchases.join(received, batch, "left").groupBy("date").agg(
+        arrived(F.lit(True)).alias("final"), *[arrived(F.coalesce(late < h * 3_600_000_000, F.lit(False))).alias(f"after_{h}") for h in hours]
+    )
+    rows = [F.struct(F.lit(h).alias("hours_after"), f"after_{h}.orders", f"after_{h}.revenue") for h in hours]
+    return daily.select("date", "final", F.inline(F.array(*rows))).select(
+        "date", "hours_after", "orders", "revenue", F.col("final.orders").alias("final_orders"), F.col("final.revenue").alias("final_revenue")
+    )

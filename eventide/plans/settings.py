@@ -27,6 +27,7 @@ HEAVY_DEVICE_SHARE_PCT = 5.0
 EVENTS_TABLE = "app_events"
 INTRADAY_TABLE = "app_events_intraday"
 RULES_TABLE = "label_rules"
+RECEIPTS_TABLE = "upload_receipts"
 
 # Reports recomputed by the full refresh, and the two sent in the digest.
 ALL_REPORTS = (

@@ -69,6 +69,15 @@ EXPORT_SCHEMA = T.StructType(
     ]
 )
 
+# The collector's log of upload batches.
+RECEIPTS_SCHEMA = T.StructType(
+    [
+        T.StructField("event_bundle_sequence_id", T.LongType()),
+        T.StructField("shard_date", T.DateType()),
+        T.StructField("received_timestamp", T.LongType()),
+    ]
+)
+
 LABEL_RULES_SCHEMA = T.StructType(
     [
         T.StructField("rule_id", T.LongType()),

@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "eventide" / "plans" / "sql"
-TABLES = ("app_events", "app_events_intraday", "label_rules")
+TABLES = ("app_events", "app_events_intraday", "label_rules", "upload_receipts")
 
 
 def sql_names() -> list[str]:
