@@ -4,12 +4,14 @@ A benchmark item's windows are its runs of ``window`` words (the whole item, if
 it is shorter). Both sides hash every k-gram of words and keep the smallest hash
 of each run of neighbouring k-grams. With k-grams of half a window, any window
 that both sides share contains a k-gram that both have kept, so joining the kept
-hashes misses none. Each joined pair is then extended word by word, which leaves
-out chance matches and finds the whole shared span.
+hashes misses none. An item joined to a text is then followed through it window by
+window, which leaves out chance matches and finds every shared span in full.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -29,48 +31,37 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").lower().translate(_WORD_BYTES).split()
 
 
-def winnow(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Kept k-gram hashes of a word-hash sequence and their places, for shared spans of ``window`` words."""
+def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The different k-gram hashes kept of a word-hash sequence, for shared spans of ``window`` words."""
     size = (window + 1) // 2
     count = len(hashes) - size + 1
     if len(hashes) < window:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        return np.empty(0, dtype=np.int64)
     grams = np.full(count, window, dtype=np.uint64)
     for step in range(size):
         grams = grams * np.uint64(0x9E3779B97F4A7C15) + hashes[step : step + count]
         grams ^= grams >> np.uint64(29)
     runs = np.lib.stride_tricks.sliding_window_view(grams, window - size + 1)
-    places = np.unique(runs.argmin(axis=1) + np.arange(len(runs)))
-    return grams[places].view(np.int64), places
+    return np.unique(runs.min(axis=1)).view(np.int64)
 
 
 def _fingerprints(windows: list[int]):
-    """Column function: the kept hashes of a text and their places, for each window length."""
+    """Column function: the kept hashes of a text for each window length."""
 
-    @F.pandas_udf("hashes array<long>, places array<int>")
-    def kept(texts: pd.Series) -> pd.DataFrame:
-        hashes, places = [], []
+    @F.pandas_udf("array<long>")
+    def kept(texts: pd.Series) -> pd.Series:
+        hashes = []
         for text in texts:
             found = words(text)
             coded = np.fromiter(map(xxhash.xxh64_intdigest, found), dtype=np.uint64, count=len(found))
-            parts = [winnow(coded, window) for window in windows]
-            hashes.append(np.concatenate([x for x, _ in parts]))
-            places.append(np.concatenate([x for _, x in parts]))
-        return pd.DataFrame({"hashes": hashes, "places": places})
+            hashes.append(np.concatenate([winnow(coded, window) for window in windows]))
+        return pd.Series(hashes)
 
     return kept
 
 
-def _shared_span(doc: list[bytes], item: list[bytes], at: int, item_at: int, window: int) -> tuple[int, int] | None:
-    """The span of ``doc`` around ``at`` that equals the item around ``item_at``, if it holds a window."""
-    if doc[at] != item[item_at]:
-        return None
-    first, last = at, at + 1
-    while first > 0 and at - first < item_at and doc[first - 1] == item[item_at - (at - first) - 1]:
-        first -= 1
-    while last < len(doc) and item_at + last - at < len(item) and doc[last] == item[item_at + last - at]:
-        last += 1
-    return (first, last) if last - first >= window else None
+def _windows(found: list[bytes], size: int) -> Iterator[bytes]:
+    return (b" ".join(found[at : at + size]) for at in range(len(found) - size + 1))
 
 
 def _extended(texts: pd.Series, seeds: pd.Series) -> pd.DataFrame:
@@ -78,24 +69,23 @@ def _extended(texts: pd.Series, seeds: pd.Series) -> pd.DataFrame:
     for text, found in zip(texts, seeds):
         doc = words(text)
         hit = np.zeros(len(doc) + 1, dtype=np.int64)
-        items = set()
+        #: For each length, the windows of the items that share a hash with the text.
+        known: dict[int, dict[bytes, set]] = {}
         for seed in found if found is not None else ():
-            item, done = words(seed["text"]), {}
-            for place in seed["places"]:
-                at, item_at = place["at"], place["item_at"]
-                if at < done.get(at - item_at, 0):
-                    continue
-                span = _shared_span(doc, item, at, item_at, seed["window"])
-                if span:
-                    done[at - item_at] = span[1]
-                    hit[span[0]] += 1
-                    hit[span[1]] -= 1
-                    if seed["item"] is not None:
-                        items.add(seed["item"])
+            own = known.setdefault(seed["window"], {})
+            for window in set(_windows(words(seed["text"]), seed["window"])):
+                own.setdefault(window, set()).add(seed["item"])
+        items = set()
+        for size, own in known.items():
+            for at, window in enumerate(_windows(doc, size)):
+                if window in own:
+                    hit[at] += 1
+                    hit[at + size] -= 1
+                    items |= own[window]
         inside = np.cumsum(hit[:-1]) > 0
         edges = np.flatnonzero(np.diff(np.r_[0, inside.astype(np.int8), 0]))
         spans = [{"first": int(a), "last": int(b)} for a, b in zip(edges[::2], edges[1::2])]
-        rows.append((len(doc), int(inside.sum()), sorted(items), spans))
+        rows.append((len(doc), int(inside.sum()), sorted(items - {None}), spans))
     return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "spans"])
 
 
@@ -137,7 +127,7 @@ def find_contamination(
     marks = [
         items.where(F.col("window") == size)
         .withColumn("kept", _fingerprints([size])("item_text"))
-        .select("item", "item_text", "window", F.inline(F.arrays_zip("kept.hashes", "kept.places")))
+        .select("item", "item_text", "window", F.explode("kept").alias("hash"))
         for size in windows
     ]
     doc, seeds = free_name(docs, "seeded"), free_name(docs, "seeds")
@@ -145,21 +135,20 @@ def find_contamination(
         known = marks[0]
         for more in marks[1:]:
             known = known.unionByName(more)
-        known = known.withColumnRenamed("places", "item_at")
         if known.count() <= broadcast_rows:
             known = F.broadcast(known)
         found = (
             docs.select(F.col(id_col).alias(doc), _fingerprints(windows)(F.col(text_col)).alias("kept"))
-            .select(doc, F.inline(F.arrays_zip("kept.hashes", "kept.places")))
-            .join(known, "hashes")
-            .groupBy(doc, "item", "item_text", "window")
-            .agg(F.sort_array(F.collect_set(F.struct(F.col("places").alias("at"), "item_at"))).alias("places"))
+            .select(doc, F.explode("kept").alias("hash"))
+            .join(known, "hash")
+            .select(doc, "item", "item_text", "window")
+            .distinct()
             .groupBy(doc)
-            .agg(F.collect_list(F.struct("item", F.col("item_text").alias("text"), "window", "places")).alias(seeds))
+            .agg(F.collect_list(F.struct("item", F.col("item_text").alias("text"), "window")).alias(seeds))
         )
         joined = docs.join(found, docs[id_col].eqNullSafe(found[doc]), "left")
     else:
-        none = "array<struct<item: string, text: string, window: int, places: array<struct<at: int, item_at: int>>>>"
+        none = "array<struct<item: string, text: string, window: int>>"
         joined = docs.withColumn(seeds, F.lit(None).cast(none))
     extended = F.pandas_udf(_extended, "n_words long, n_hit long, items array<string>, spans array<struct<first: int, last: int>>")
     return joined.withColumn(out, extended(docs[text_col], F.col(seeds))).select(

@@ -65,3 +65,16 @@ def test_spans_clashing_names_and_empty_tables(spark, documents):
     assert [tuple(x) for x in out[0]["spans"]] == [(1, 4)] and out[1]["spans"] == []
     assert find_contamination(docs, benchmark.limit(0)).where("contamination.n_hit > 0").count() == 0
     assert find_contamination(documents([]), benchmark).count() == 0
+
+
+def test_long_runs_of_one_word(spark, documents):
+    """20,000 repeated words on both sides share every window with each other."""
+    import time
+
+    text = "again " * 20_000
+    began = time.monotonic()
+    benchmark = spark.createDataFrame([(1, text), (2, "again and " * 9_000)], "item_id long, text string")
+    out = {r["doc_id"]: r["contamination"] for r in find_contamination(documents([text + "and then", "again " * 9]), benchmark).collect()}
+    assert (out[0]["n_words"], out[0]["n_hit"], out[0]["items"]) == (20_002, 20_000, ["1"])
+    assert [tuple(x) for x in out[0]["spans"]] == [(0, 20_000)] and out[1]["n_hit"] == 0
+    assert time.monotonic() - began < 60
