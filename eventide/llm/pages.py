@@ -10,6 +10,7 @@ each node's probability. The chances are counted on labelled pages.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -25,7 +26,9 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-_HIDDEN = frozenset("head script style template noscript svg math iframe object select textarea button canvas audio video datalist".split())
+_HIDDEN = frozenset("head title script style template noscript svg math iframe object select textarea button canvas audio video datalist".split())
+#: Elements that can stand in a head; any other one ends it, as does text.
+_IN_HEAD = frozenset("base link meta noscript script style template title html head".split())
 #: An opening element ends open ones of these names, up to the nearest of the limits.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -34,7 +37,6 @@ _ENDS = {
     "tr": ({"tr", "td", "th"}, {"table"}),
     "td": ({"td", "th"}, {"table", "tr"}),
     "th": ({"td", "th"}, {"table", "tr"}),
-    "body": ({"head"}, set()),
 }
 _NAME_PARTS = re.compile(r"[a-z]+")
 _CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -59,12 +61,14 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block(-1, "page")]
         self.open: list[tuple[str, int]] = [("page", 0)]
+        self.counts: Counter[str] = Counter()
         self.hidden = 0
         self.links = 0
         self.order = 0
 
     def _close(self, place: int) -> None:
         for tag, _ in self.open[place:]:
+            self.counts[tag] -= 1
             self.hidden -= tag in _HIDDEN
             self.links -= tag == "a"
         cut = self.open[place][1]
@@ -73,14 +77,17 @@ class _Tree(HTMLParser):
             self.order += 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self._close(len(self.open) - 1)
         if tag in _VOID:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
         if tag not in _INLINE:
             ends, limits = _ENDS.get(tag, ({"p"}, {"table", "td", "th", "button"}))
-            for place in range(len(self.open) - 1, 0, -1):
-                if self.open[place][0] in ends | {"p"}:
+            ends = {name for name in ends | {"p"} if self.counts[name]}
+            for place in range(len(self.open) - 1, 0, -1) if ends else ():
+                if self.open[place][0] in ends:
                     self._close(place)
                     if tag not in _ENDS:
                         break
@@ -93,6 +100,7 @@ class _Tree(HTMLParser):
             self.blocks.append(Block(parent, tag, frozenset(_NAME_PARTS.findall(raw)), label))
             self.order += 1
         self.open.append((tag, len(self.blocks) - 1 if tag not in _INLINE else self.open[-1][1]))
+        self.counts[tag] += 1
         self.hidden += tag in _HIDDEN
         self.links += tag == "a"
 
@@ -100,6 +108,8 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.counts[tag]:
+            return
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place][0] == tag:
                 self._close(place)
@@ -108,6 +118,8 @@ class _Tree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._close(len(self.open) - 1)
         if not self.hidden:
             block = self.blocks[self.open[-1][1]]
             block.pieces.append((self.order, data))
