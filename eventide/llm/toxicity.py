@@ -113,9 +113,14 @@ def train(
     text_col: str = "text",
     toxic_sample: int = TOXIC_SAMPLE,
     unlabelled_sample: int = UNLABELLED_SAMPLE,
+    texts: DataFrame | None = None,
 ) -> Classifier:
     """Fit a classifier on at most ``toxic_sample`` and ``unlabelled_sample`` texts, in one task.
 
+    With ``texts``, the first two tables need only ids: the sampled ones are looked
+    up there, so that the text of no other document is moved. Rows without an id
+    are never learned from.
+
     Without any toxic text, every score is 0; without unlabelled text, it is ``prior``.
     """
 
@@ -125,8 +130,8 @@ def train(
 
     def sample(docs: DataFrame, count: int, is_toxic: bool) -> DataFrame:
         ids = docs.select(F.col(id_col).alias("id")).where("id is not null").orderBy(F.xxhash64("id"), "id").limit(count)
-        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        return texts.join(F.broadcast(ids), "id", "left_semi").select(
+        source = (docs if texts is None else texts).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        return source.join(F.broadcast(ids), "id", "left_semi").select(
             "id", F.lit(is_toxic).alias("toxic"), found("text").alias("signs")
         )
 
