@@ -41,6 +41,11 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return found[np.lexsort((found, -scores[found]))]
 
 
+def block_of(id_: int, blocks: int) -> int:
+    """The block of a query: mixed bits of its id, as ids picked by a rule often share a factor with ``blocks``."""
+    return ((int(id_) * 0x9E3779B97F4A7C15 & (1 << 64) - 1) >> 32) % blocks
+
+
 def nearest_by_product(
     vectors: DataFrame,
     is_query,
@@ -121,7 +126,7 @@ def nearest_by_product(
             for row, vector in zip(batch.itertuples(), _matrix(batch["vector"]) if len(batch) else ()):
                 to = [(cell, piece) for cell in visits(vector) for piece in range(pieces[int(cell)])]
                 yield pd.DataFrame(to, columns=["cell", "piece"]).assign(
-                    id=row.id, block=row.id % blocks, vector=row.vector
+                    id=row.id, block=block_of(row.id, blocks), vector=row.vector
                 )[["id", "cell", "piece", "block", "vector"]]
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:

@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from eventide.llm import jobs
-from eventide.llm.nearest import nearest_by_product
+from eventide.llm.nearest import block_of, nearest_by_product
 
 
 def brute_force(rows, every, k):
@@ -41,3 +41,12 @@ def test_few_and_no_candidates(spark):
     assert [tuple(r) for r in nearest_by_product(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 512)]
     assert nearest_by_product(table.limit(1), F.lit(True)).count() == 0
     assert nearest_by_product(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_queries_spread_over_blocks_whatever_their_ids():
+    for blocks in (2, 5, 10, 25, 50, 64):
+        for step in (1, 50, 64, 1000):
+            sizes = [0] * blocks
+            for number in range(100 * blocks):
+                sizes[block_of(number * step, blocks)] += 1
+            assert max(sizes) < 200
