@@ -124,18 +124,18 @@ def event_summary(
     keys: tuple[str, ...] = SUMMARY_KEYS,
     amount: bool = True,
     day_for: tuple[str, ...] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Counts and revenue per day, event name, platform and label.
+    """Counts and revenue per day, event name, platform and label, and per ``keep`` column.
 
     This is the one aggregate every report but first launches is read from;
     a report needs only some of the ``keys`` and a stand-alone job groups by
     just those. Its size is set by days x names x platforms x labels,
     independent of the number of events, and the partial aggregate combines
     each task's rows before the shuffle. ``rows`` counts events (repeated
-    rows count) and ``amount`` sums the purchase amounts exactly, as a decimal
-    (NULL when none).
+    rows count) and ``amount`` sums the purchase amounts exactly (NULL when none).
     """
-    facts = event_facts(events, tz, keys, amount, day_for)
+    facts = event_facts(events, tz, keys, amount, day_for, keep)
     group = [c for c in facts.columns if c != "amount"]
     measures = [F.count(F.lit(1)).alias("rows")]
     if amount:

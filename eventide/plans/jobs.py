@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import amounts, dates, formatting, params, rules, text
 from eventide.operators import aggregates, filters, journeys, joins, ordering, quality, related, sets, windows
-from eventide.plans import cleaning, refresh, reports
+from eventide.plans import cleaning, incremental, refresh, reports
 from eventide.plans import settings as cfg
 from eventide.plans.events import (
     BANNER_CLICK,
@@ -780,6 +780,15 @@ def scheduled_run(
     return refresh.scheduled_run(_export(spark, data_dir), run_time or dt.datetime.now(dt.timezone.utc), tz)
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None, tz: str = cfg.REPORT_TIME_ZONE,
+) -> DataFrame:
+    """Replace all six reports, reading only shards that changed since the last such run; every number in one table."""
+    start, end = _window(spark, data_dir, start, end)
+    path = sources.table_path(data_dir, cfg.EVENTS_TABLE)
+    return reports.in_one_table(incremental.refresh_changed(spark, path, start, end, tz))
+
+
 def banner_revenue(
     spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
 ) -> DataFrame:
@@ -795,6 +804,16 @@ def clean_event_log(spark: SparkSession, data_dir: str, tz: str = cfg.APP_TIME_Z
 # ------------------------------------------------------------ streaming
 
 
+def _arriving(spark, data_dir: str, table: str, max_files: int | None = None) -> tuple[DataFrame, tuple[str, str]]:
+    """A stream of the table's files, and what tells it from others: its path and the version of a single file."""
+    path = sources.table_path(data_dir, table)
+    found = file_status(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no events at {path}")
+    folder, glob = (path, None) if found.is_folder else (data_dir, f"{table}.parquet")
+    return streams.read_event_stream(spark, folder, glob, max_files), (path, found.version)
+
+
 def _stream_report(
     spark, data_dir, table, name, start, end, tz, starter, max_files=None, every=None
 ) -> DataFrame:
@@ -806,13 +825,8 @@ def _stream_report(
     in bounded steps. With ``every`` (such as "5 minutes") the stream goes on,
     looking for new files at that interval, until it is stopped.
     """
-    path = sources.table_path(data_dir, table)
-    found = file_status(spark, path)
-    if found is None:
-        raise FileNotFoundError(f"no events at {path}")
-    locations = streams.stream_locations(spark, name, path, found.version, start, end, tz)
-    folder, glob = (path, None) if found.is_folder else (data_dir, f"{table}.parquet")
-    events = streams.read_event_stream(spark, folder, glob, max_files)
+    events, source = _arriving(spark, data_dir, table, max_files)
+    locations = streams.stream_locations(spark, name, *source, start, end, tz)
     trigger = {"processingTime": every} if every else None
     streams.run_to_completion(starter(events, start, end, tz, locations, trigger=trigger))
     return streams.read_stored(spark, locations)
@@ -856,6 +870,25 @@ def stream_top_banners(
     )
 
 
+def stream_dashboard(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    max_files_per_trigger: int | None = None, every: str = "5 minutes",
+) -> DataFrame:
+    """Home clicks, shopping actions and search methods, kept current with today's events until stopped.
+
+    Reads the daily and the intraday export as one stream. The range is fixed when it
+    starts and ends at the newest intraday shard. Returns the stored table once the stream is stopped.
+    """
+    arriving = [_arriving(spark, data_dir, table, max_files_per_trigger) for table in (cfg.EVENTS_TABLE, cfg.INTRADAY_TABLE)]
+    start, end = _window(spark, data_dir, start, end, cfg.INTRADAY_TABLE)
+    (daily, daily_source), (today, today_source) = arriving
+    locations = streams.stream_locations(spark, "stream_dashboard", *daily_source, *today_source, start, end)
+    streams.run_to_completion(
+        streams.dashboard_stream(daily.unionByName(today), start, end, locations, trigger={"processingTime": every})
+    )
+    return streams.read_stored(spark, locations)
+
+
 # ------------------------------------------------------------ data checks
 
 

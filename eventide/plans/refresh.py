@@ -43,15 +43,16 @@ MAILED_EVENTS = (PURCHASE, SESSION_START, BANNER_CLICK)
 # The only events a summary-based report reads per day (daily purchases).
 DAILY_EVENTS = (PURCHASE, SESSION_START)
 
-Builder = Callable[[DataFrame, DataFrame, str], DataFrame]
+# A report is built from the event summary and the sessions per user and day.
+Builder = Callable[[DataFrame, DataFrame], DataFrame]
 
 BUILDERS: dict[str, Builder] = {
-    "daily_sessions": lambda summary, events, tz: reports.daily_sessions(events, tz),
-    "home_marketing": lambda summary, events, tz: reports.home_marketing(summary),
-    "events_per_session": lambda summary, events, tz: reports.events_per_session(summary),
-    "search_source_mix": lambda summary, events, tz: reports.search_source_mix(summary),
-    "daily_purchases": lambda summary, events, tz: reports.daily_purchases(summary),
-    "top_banners": lambda summary, events, tz: reports.top_banners(summary),
+    "daily_sessions": lambda summary, user_days: reports.finish_daily_sessions(user_days),
+    "home_marketing": lambda summary, user_days: reports.home_marketing(summary),
+    "events_per_session": lambda summary, user_days: reports.events_per_session(summary),
+    "search_source_mix": lambda summary, user_days: reports.search_source_mix(summary),
+    "daily_purchases": lambda summary, user_days: reports.daily_purchases(summary),
+    "top_banners": lambda summary, user_days: reports.top_banners(summary),
 }
 
 COUNTS_SCHEMA = T.StructType(
@@ -70,7 +71,8 @@ def build_reports(
     mailed_only = set(names) <= set(MAILED_REPORTS)
     rows = events.where(name_in(*(MAILED_EVENTS if mailed_only else REPORT_EVENTS)))
     summary = event_summary(rows, tz, amount=True, day_for=DAILY_EVENTS).checkpoint()
-    return {name: BUILDERS[name](summary, events, tz) for name in names}
+    user_days = reports.user_day_sessions(events, tz)
+    return {name: BUILDERS[name](summary, user_days) for name in names}
 
 
 def refresh_reports(

@@ -8,6 +8,7 @@ first launches need per-user rows. Each report returns a small DataFrame
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,15 @@ INPUTS = {
     "top_banners": ((BANNER_CLICK,), ("topic", "store"), False),
 }
 TOP_BANNERS = 30
+# The columns that tell a report's rows apart.
+KEYS = {
+    "daily_sessions": ("date",),
+    "home_marketing": ("category",),
+    "events_per_session": ("event_name", "platform"),
+    "search_source_mix": ("platform", "source"),
+    "daily_purchases": ("date",),
+    "top_banners": ("topic", "store"),
+}
 # A purchase is credited to a banner clicked in the seven days before it.
 BANNER_CREDIT_MICROS = 7 * 24 * 3_600 * 1_000_000
 LEADING_DAYS_DROPPED = 2
@@ -64,15 +74,15 @@ def banner_order() -> list[Column]:
 # ---------------------------------------------------------------- sessions
 
 
-def user_day_sessions(events: DataFrame, tz: str) -> DataFrame:
-    """Session starts with a known user per (user, day), with the day's earliest time.
+def user_day_sessions(events: DataFrame, tz: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Session starts with a known user per (user, day) and ``keep`` column, with the earliest time.
 
     The grouping key includes the day, so the rows of one very active device
     (an automated test device, say) spread over as many tasks as it has days,
     and the partial aggregate has already combined them inside each task.
     """
     sessions = events.where(name_in(SESSION_START) & F.col("user_pseudo_id").isNotNull())
-    return sessions.groupBy("user_pseudo_id", local_date("event_timestamp", tz).alias("date")).agg(
+    return sessions.groupBy(*keep, "user_pseudo_id", local_date("event_timestamp", tz).alias("date")).agg(
         F.count(F.lit(1)).alias("sessions"), F.min("event_timestamp").alias("first_ts")
     )
 
@@ -100,7 +110,12 @@ def daily_sessions(events: DataFrame, tz: str) -> DataFrame:
     trim, so a user first seen on a dropped day is never new later. The range
     is scanned once.
     """
-    series = session_series(user_day_sessions(events, tz))
+    return finish_daily_sessions(user_day_sessions(events, tz))
+
+
+def finish_daily_sessions(user_days: DataFrame) -> DataFrame:
+    """The daily sessions report from one row per user and day."""
+    series = session_series(user_days)
     trimmed = trim_leading_days(series, "date", LEADING_DAYS_DROPPED)
     return trimmed.select("date", "first_launches", "sessions")
 
@@ -310,3 +325,33 @@ def daily_kpis(sessions_report: DataFrame, purchases_report: DataFrame) -> DataF
     return left.join(right, on="date", how="full").select(
         "date", "user_sessions", "first_launches", "orders", "sessions", "conversion_rate", "revenue"
     )
+
+
+# ------------------------------------------------------ reports in one table
+
+
+def in_one_table(built: Mapping[str, DataFrame]) -> DataFrame:
+    """Every number of the given reports: report, its row's one or two keys as text, measure and value."""
+    parts = []
+    for name, report in built.items():
+        keys = [F.col(key).cast("string") for key in KEYS[name]] + [F.lit(None).cast("string")]
+        measures = [column for column in report.columns if column not in KEYS[name]]
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        parts.append(report.select(F.lit(name).alias("report"), keys[0].alias("key1"), keys[1].alias("key2"), F.inline(values)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def dashboard(summary: DataFrame) -> DataFrame:
+    """Home clicks, shopping actions and search methods in one table, each with its count and ratio."""
+    columns = {
+        "home_marketing": (home_marketing(summary), "category", F.lit(None).cast("string"), "total", "pct_of_sessions"),
+        "events_per_session": (events_per_session(summary), "event_name", F.col("platform"), "events", "per_session"),
+        "search_source_mix": (search_source_mix(summary), "source", F.col("platform"), "searches", "share_pct"),
+    }
+    return reduce(DataFrame.unionByName, [
+        report.select(
+            F.lit(name).alias("report"), F.col(label).alias("label"), platform.alias("platform"),
+            F.col(events).alias("events"), F.col(ratio).alias("ratio"),
+        )
+        for name, (report, label, platform, events, ratio) in columns.items()
+    ])

@@ -9,6 +9,7 @@ group filter.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from eventide.schema import EVENT_SCHEMA
 from eventide.sources.storage import list_names
 
 DEFAULT_WINDOW_DAYS = 31
+SHARD_FOLDER = "shard_date="
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,14 +46,44 @@ def scan_shards(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return events.where(F.col("shard_date").between(F.lit(start), F.lit(end)))
 
 
+def shard_versions(spark: SparkSession, path: str, start: dt.date, end: dt.date) -> dict[dt.date, str]:
+    """A version for each shard in ``[start, end]`` of the export at ``path``; it changes with the shard's files.
+
+    Only names, sizes and times of files are looked up, by the executors. Where there
+    is no folder for each shard, all days share the version of the whole export.
+    """
+    days = [start + dt.timedelta(days=n) for n in range((end - start).days + 1)]
+    names = list_names(spark, path)
+    by_shard = any(name.startswith(SHARD_FOLDER) for name in names)
+    folders = [f"{path}/{SHARD_FOLDER}{day}" for day in days if f"{SHARD_FOLDER}{day}" in names] if by_shard else [path]
+    if not folders:
+        return {}
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    shard = F.regexp_extract("path", rf".*/{SHARD_FOLDER}([0-9-]+)/", 1) if by_shard else F.lit("")
+    found = files.groupBy(shard.alias("shard")).agg(
+        F.concat_ws("-", F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).alias("version")
+    )
+    versions = {row["shard"]: row["version"] for row in found.collect()}
+    return {day: versions[key] for day in days if (key := str(day) if by_shard else "") in versions}
+
+
+def read_shards(spark: SparkSession, path: str, days: Sequence[dt.date]) -> DataFrame:
+    """The given shards of the export at ``path``; with a folder for each shard no other one is even listed."""
+    names = list_names(spark, path)
+    folders = [f"{path}/{SHARD_FOLDER}{day}" for day in days if f"{SHARD_FOLDER}{day}" in names]
+    reader = spark.read.schema(EVENT_SCHEMA)
+    events = reader.option("basePath", path).parquet(*folders) if folders else reader.parquet(path)
+    return events.where(F.col("shard_date").isin(list(days)))
+
+
 def newest_shard(spark: SparkSession, data_dir: str, name: str) -> dt.date | None:
     """The latest shard stored in table ``name``; None for an empty one.
 
     If there is a folder for each shard, the names tell, and no shard is opened.
     Only a table without such folders is read, one column of it.
     """
-    prefix = "shard_date="
-    folders = [found[len(prefix) :] for found in list_names(spark, table_path(data_dir, name)) if found.startswith(prefix)]
+    names = list_names(spark, table_path(data_dir, name))
+    folders = [found[len(SHARD_FOLDER) :] for found in names if found.startswith(SHARD_FOLDER)]
     days = [dt.date.fromisoformat(day) for day in folders if day[:1].isdigit()]
     if days:
         return max(days)

@@ -1,8 +1,9 @@
-"""Structured Streaming refresh of the mailed reports."""
+"""Reports that Structured Streaming keeps current."""
 
 from eventide.streaming.reports import (
     StreamLocations,
     daily_purchases_stream,
+    dashboard_stream,
     read_event_stream,
     read_stored,
     run_to_completion,
@@ -13,6 +14,7 @@ from eventide.streaming.reports import (
 __all__ = [
     "StreamLocations",
     "daily_purchases_stream",
+    "dashboard_stream",
     "read_event_stream",
     "read_stored",
     "run_to_completion",

@@ -27,7 +27,7 @@ from eventide.functions.dates import local_date
 from eventide.operators.filters import name_in
 from eventide.operators.ordering import top_k
 from eventide.plans import reports
-from eventide.plans.events import BANNER_CLICK, PURCHASE, SESSION_START, event_facts
+from eventide.plans.events import BANNER_CLICK, PURCHASE, SESSION_START, event_facts, event_summary
 from eventide.schema import EVENT_SCHEMA
 from eventide.functions.amounts import purchase_amount
 from eventide.sources.reports import read_report, report_path, write_report
@@ -39,6 +39,9 @@ from eventide.sources.storage import remove_made, shared_dir
 # identity and is raised whenever an aggregate below changes.
 STATE_FORMAT = 4
 
+# The reports on the dashboard that a stream keeps current.
+DASHBOARD = ("home_marketing", "events_per_session", "search_source_mix")
+
 
 @dataclass(frozen=True)
 class StreamLocations:
@@ -163,6 +166,38 @@ def top_banners_stream(
     )
 
 
+def dashboard_stream(
+    events: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    locations: StreamLocations,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start the dashboard of home clicks, shopping actions and search methods over an event stream.
+
+    It goes on every five minutes until it is stopped, unless ``trigger`` says otherwise. State
+    holds one row per event name, platform and label. Its counts are stored as
+    ``<table>_counts`` and the three reports are built from there.
+    """
+    names = {name for report in DASHBOARD for name in reports.INPUTS[report][0]}
+    rows = events.where(_in_range(start, end) & name_in(*sorted(names)))
+    counts = event_summary(rows, "UTC", ("platform", "dated", "category", "source"), amount=False)
+    counted = StreamLocations(locations.checkpoint, f"{locations.table}_counts")
+    write_counts, write = _replace_table(counted.table), _replace_table(locations.table)
+
+    def finish(batch: DataFrame, batch_id: int) -> None:
+        write_counts(batch, batch_id)
+        write(reports.dashboard(read_stored(batch.sparkSession, counted)), batch_id)
+
+    return (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(finish)
+        .option("checkpointLocation", locations.checkpoint)
+        .trigger(**(trigger or {"processingTime": "5 minutes"}))
+        .start()
+    )
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process what has arrived, then stop."""
     query.awaitTermination()

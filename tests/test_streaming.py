@@ -3,14 +3,17 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import reports
+from eventide.plans import jobs, reports
 from eventide.plans.events import event_summary
 from eventide.schema import EVENT_SCHEMA
 from eventide.streaming import (
     StreamLocations,
     daily_purchases_stream,
+    dashboard_stream,
+    read_event_stream,
     read_stored,
     run_to_completion,
     top_banners_stream,
@@ -76,8 +79,6 @@ def test_top_banners_stream_replaces_pairs_that_leave_the_top(spark):
 
 
 def test_one_file_per_micro_batch_gives_the_same_report(spark):
-    from eventide.streaming import read_event_stream
-
     scratch = tempfile.mkdtemp(prefix="stream-")
     folder, locations = f"{scratch}/in", StreamLocations(f"{scratch}/ck", f"{scratch}/out")
     for day in (5, 3, 4, 1):
@@ -87,3 +88,42 @@ def test_one_file_per_micro_batch_gives_the_same_report(spark):
     run_to_completion(query)
     assert len(query.recentProgress) >= 4
     assert as_rows(read_stored(spark, locations)) == as_rows(batch_purchases(spark, GOLDEN_ROWS))
+
+
+def test_dashboard_goes_on_until_stopped_and_resumes_with_late_files(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    locations = StreamLocations(f"{scratch}/ck", f"{scratch}/out")
+    today = [r for r in GOLDEN_ROWS if r[0].day == 5]
+    newer = [r for r in GOLDEN_ROWS if r[0].day in (4, 6)]
+    older = [r for r in GOLDEN_ROWS if r[0].day < 4]
+    arrive(spark, f"{scratch}/daily", newer)
+    arrive(spark, f"{scratch}/today", today)
+
+    def start():
+        daily, intraday = (read_event_stream(spark, f"{scratch}/{name}") for name in ("daily", "today"))
+        return dashboard_stream(daily.unionByName(intraday), START, END, locations, {"processingTime": "1 second"})
+
+    def batch(rows):
+        return reports.dashboard(event_summary(events_frame(spark, [r for r in rows if START <= r[0] <= END]), "UTC"))
+
+    def ordered(frame):
+        return sorted((tuple(row) for row in frame.collect()), key=repr)
+
+    query = start()
+    query.processAllAvailable()
+    assert query.isActive
+    assert ordered(read_stored(spark, locations)) == ordered(batch(newer + today))
+    arrive(spark, f"{scratch}/today", today)
+    query.processAllAvailable()
+    query.stop()
+    arrive(spark, f"{scratch}/daily", older)
+    query = start()
+    query.processAllAvailable()
+    query.stop()
+    assert ordered(read_stored(spark, locations)) == ordered(batch(GOLDEN_ROWS + today))
+
+
+def test_a_dashboard_without_todays_export_is_an_error(spark, tmp_path):
+    arrive(spark, f"{tmp_path}/app_events.parquet", GOLDEN_ROWS)
+    with pytest.raises(FileNotFoundError, match="app_events_intraday"):
+        jobs.stream_dashboard(spark, str(tmp_path))
