@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import amounts, dates, formatting, params, rules, text
 from eventide.operators import aggregates, filters, journeys, joins, ordering, quality, related, sets, windows
-from eventide.plans import cleaning, incremental, refresh, reports
+from eventide.plans import buyers, cleaning, incremental, refresh, reports
 from eventide.plans import settings as cfg
 from eventide.plans.events import (
     BANNER_CLICK,
@@ -1152,7 +1152,7 @@ def customer_scores(
     A score tells which fifth of all buyers have less. Repeated rows count once.
     """
     rows = _events(spark, data_dir, start, end, EXPORT_SCHEMA).where(filters.name_in(PURCHASE))
-    buyers = (
+    bought = (
         rows.where(F.col("user_pseudo_id").isNotNull()).distinct().withColumn("amount", amounts.purchase_amount())
         .groupBy("user_pseudo_id").agg(
             F.max(dates.local_date("event_timestamp", tz)).alias("last_purchase"),
@@ -1161,14 +1161,24 @@ def customer_scores(
         )
     )
     ensure_checkpoint_dir(spark)
-    scored = buyers = buyers.checkpoint()
-    total = F.lit(buyers.count())
+    scored = bought = bought.checkpoint()
+    total = F.lit(bought.count())
     scores = {"recency_score": "last_purchase", "frequency_score": "orders", "money_score": "revenue"}
     for score, value in scores.items():
         scored = ordering.count_lower(scored, value, "lower").withColumn(
             score, (F.floor(F.col("lower") * 5 / total) + 1).cast("int")
         ).drop("lower")
-    return scored.select(*buyers.columns, *scores)
+    return scored.select(*bought.columns, *scores)
+
+
+def likely_buyers(spark: SparkSession, data_dir: str, cutoff: Date = None) -> DataFrame:
+    """Every user with the learned chance that they buy in the week after ``cutoff``, to aim coupons at them.
+
+    All shards up to the cutoff are learned from. Without one it is a week before the newest
+    shard, so that ``bought`` shows how good the scores were.
+    """
+    cutoff = cutoff or _window(spark, data_dir, None, None)[1] - dt.timedelta(days=buyers.AHEAD_DAYS)
+    return buyers.likely_buyers(_export(spark, data_dir), cutoff)
 
 
 def revenue_settling(
