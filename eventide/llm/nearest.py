@@ -3,7 +3,8 @@
 Pivots cut the space into cells. Each cell's summary (its number of vectors and
 its radius) bounds the inner products that a query can have there. A query goes
 only to the cells that may hold one of its best partners, and is compared there
-with every vector.
+with every vector. Queries are compared in blocks of neighbours, and a cell's
+vectors go only to the blocks that ask for them.
 """
 
 from __future__ import annotations
@@ -41,8 +42,18 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return found[np.lexsort((found, -scores[found]))]
 
 
+def _in_a_chain(points: np.ndarray) -> np.ndarray:
+    """The points in an order in which each is followed by the nearest of those that are left."""
+    left = list(range(1, len(points)))
+    order = [0][: len(points)]
+    while left:
+        gaps = ((points[left] - points[order[-1]]) ** 2).sum(axis=1)
+        order.append(left.pop(int(gaps.argmin())))
+    return points[order]
+
+
 def block_of(id_: int, blocks: int) -> int:
-    """The block of a query: mixed bits of its id, as ids picked by a rule often share a factor with ``blocks``."""
+    """One of ``blocks`` for a query: mixed bits of its id, as ids picked by a rule often share a factor with ``blocks``."""
     return ((int(id_) * 0x9E3779B97F4A7C15 & (1 << 64) - 1) >> 32) % blocks
 
 
@@ -85,9 +96,9 @@ def nearest_by_product(
             row[: len(vector)] = np.floor(np.asarray(vector, dtype=float) * scale)
         return out
 
-    centres = packed(
-        pd.Series([row["vector"] for row in rows.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()], dtype=object)
-    )
+    drawn = [row["vector"] for row in rows.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()]
+    # Neighbouring cells get neighbouring numbers.
+    centres = _in_a_chain(packed(pd.Series(drawn, dtype=object)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,8 +117,10 @@ def nearest_by_product(
     counts = np.array([summary[c][0] for c in cells], dtype=float)
     radii = np.array([summary[c][1] for c in cells], dtype=float)
     pieces = {int(c): ceil(summary[c][0] / cell_rows) for c in cells}
-    queries = placed.where("is_query").dropDuplicates(["id"])
-    blocks = max(1, ceil(queries.count() / query_rows))
+    queries = placed.where("is_query").dropDuplicates(["id"]).checkpoint()
+    # Queries are numbered cell by cell and cut into blocks, so those of a block need much the same data.
+    asking = {row["cell"]: row["count"] for row in queries.groupBy("cell").count().collect()}
+    before = {cell: sum(n for other, n in asking.items() if other < cell) for cell in asking}
 
     def visits(vector: np.ndarray) -> np.ndarray:
         """Cells that may hold one of the best partners."""
@@ -119,15 +132,14 @@ def nearest_by_product(
         bound = (middle - slack)[order[sure]] if sure < len(order) else -np.inf
         return cells[middle + slack >= bound]
 
-    where = "id long, cell int, piece int, block int, vector binary"
-
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, vector in zip(batch.itertuples(), _matrix(batch["vector"]) if len(batch) else ()):
-                to = [(cell, piece) for cell in visits(vector) for piece in range(pieces[int(cell)])]
-                yield pd.DataFrame(to, columns=["cell", "piece"]).assign(
-                    id=row.id, block=block_of(row.id, blocks), vector=row.vector
-                )[["id", "cell", "piece", "block", "vector"]]
+            yield pd.DataFrame({
+                "id": batch["id"],
+                "block": [(before[c] + block_of(i, asking[c])) // query_rows for i, c in zip(batch["id"], batch["cell"])],
+                "cells": [visits(vector) for vector in (_matrix(batch["vector"]) if len(batch) else ())],
+                "vector": batch["vector"],
+            })
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -144,16 +156,18 @@ def nearest_by_product(
             return pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
         return pd.concat(found)
 
-    piece = F.pmod(F.xxhash64("id"), F.element_at(F.create_map(*[F.lit(x) for kv in pieces.items() for x in kv]), F.col("cell"))) if pieces else F.lit(0)
-    held = placed.select(
-        "id", "cell", piece.cast("int").alias("piece"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vector"
+    in_cell = F.element_at(F.create_map(*[F.lit(x) for kv in pieces.items() for x in kv]), F.col("cell")) if pieces else F.lit(1)
+    sent = queries.mapInPandas(send, "id long, block int, cells array<int>, vector binary").select(
+        "id", "block", F.explode("cells").alias("cell"), "vector"
     )
-    keys = ["cell", "piece", "block"]
-    local = (
-        queries.mapInPandas(send, where).groupBy(*keys)
-        .cogroup(held.groupBy(*keys))
-        .applyInPandas(compare, "query_id long, id long, score long")
+    asked = sent.withColumn("piece", F.explode(F.sequence(F.lit(0), in_cell - 1)))
+    # A vector goes only to the blocks with a query that visits its cell.
+    wanted = sent.select("cell", F.col("block").alias("for_block")).distinct()
+    held = placed.join(wanted, "cell").select(
+        "id", "cell", F.pmod(F.xxhash64("id"), in_cell).cast("int").alias("piece"), F.col("for_block").alias("block"), "vector"
     )
+    keys = ["cell", "piece", "block"]
+    local = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(compare, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score"

@@ -36,6 +36,28 @@ def test_clusters_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 20, 4)
 
 
+def test_vectors_go_only_to_blocks_that_ask_for_them(spark, monkeypatch):
+    """Eight far clusters of 50 vectors; every block holds queries of at most two of them."""
+    draw = random.Random(3)
+    corners = [[1000.0 * (axis == place) for axis in range(8)] for place in range(8)]
+    rows = [(i, [x + draw.random() for x in corners[i // 50]]) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    sent = []
+    plain = type(table).groupBy
+
+    def watched(frame, *columns):
+        if columns == ("cell", "piece", "block"):
+            sent.append(frame)
+        return plain(frame, *columns)
+
+    monkeypatch.setattr(type(table), "groupBy", watched)
+    found = nearest_by_product(table, F.lit(True), k=3, pivots=64, query_rows=50)
+    assert sorted(map(tuple, found.collect())) == brute_force(rows, 1, 3)
+    held = sent[-1]
+    assert held.select("block").distinct().count() >= 8
+    assert held.count() <= 3 * len(rows)
+
+
 def test_few_and_no_candidates(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest_by_product(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 512)]
