@@ -64,7 +64,7 @@ def test_a_failing_report_fails_the_refresh(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="reports-")
     events = events_frame(spark, GOLDEN_ROWS)
 
-    def broken(summary, rows, tz):
+    def broken(summary, user_days):
         return summary.select(F.raise_error(F.lit("report failed")).alias("x"))
 
     monkeypatch.setitem(refresh.BUILDERS, "top_banners", broken)
