@@ -37,3 +37,12 @@ def normalize_term(term: Column) -> Column:
     Case and inner spacing are kept, and the whole text is used, however long.
     """
     return F.regexp_replace(F.translate(term, FULL_WIDTH, HALF_WIDTH), EDGE_SPACE, "")
+
+
+def search_key(term: Column) -> Column:
+    """What a typed text searches for, whatever its spelling: full-width forms as ASCII, lower case, single blanks.
+
+    White space of any kind counts, and there is none at either end.
+    """
+    plain = F.lower(F.translate(term, FULL_WIDTH, HALF_WIDTH))
+    return F.trim(F.regexp_replace(plain, r"(?U)\s+", " "))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VISIT_GAP_MICROS = 30 * 60 * 1_000_000
@@ -110,30 +110,130 @@ def funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     return per_platform.select("platform", F.inline(F.array(*rows)))
 
 
-def visits(events: DataFrame, goal: str, gap: int = VISIT_GAP_MICROS) -> DataFrame:
-    """One row per visit: ``user``, first and last time in microseconds, and whether it had a ``goal`` event.
+def _span(time: Column, length: int) -> Column:
+    """The number of the span of ``length`` microseconds that holds ``time``."""
+    return ((time - F.pmod(time, F.lit(length))) / length).cast("long")
+
+
+def _visited_spans(events: DataFrame, gap: int, *measures: Column) -> DataFrame:
+    """Each user's spans of length ``gap`` that have events, with the number of the visit they belong to.
 
     A visit goes on while no event comes more than ``gap`` after the one before.
-    Events of one user within the same span of that length always belong
-    together, so they are combined first.
+    Events of one user within the same span always belong together, so they are
+    combined first: ``first`` and ``last`` time and the ``measures``.
     """
     time = F.col("event_timestamp")
     spans = (
         events.where(F.col("user_pseudo_id").isNotNull())
-        .groupBy(F.col("user_pseudo_id").alias("user"), ((time - F.pmod(time, F.lit(gap))) / gap).cast("long").alias("span"))
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.max(F.col("event_name") == F.lit(goal)).alias("reached"))
+        .groupBy(F.col("user_pseudo_id").alias("user"), _span(time, gap).alias("span"))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), *measures)
     )
     order = Window.partitionBy("user").orderBy("span")
     begins = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True)).cast("int")
     return (
         spans.withColumn("begins", begins)
         .withColumn("visit", F.sum("begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("user", "visit")
+        .drop("begins")
+    )
+
+
+def visits(events: DataFrame, goal: str, gap: int = VISIT_GAP_MICROS) -> DataFrame:
+    """One row per visit: ``user``, first and last time in microseconds, and whether it had a ``goal`` event.
+
+    A visit goes on while no event comes more than ``gap`` after the one before.
+    """
+    spans = _visited_spans(events, gap, F.max(F.col("event_name") == F.lit(goal)).alias("reached"))
+    return (
+        spans.groupBy("user", "visit")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("reached").alias("reached"))
         .drop("visit")
     )
 
 
+def screen_moves(events: DataFrame, gap: int = VISIT_GAP_MICROS) -> DataFrame:
+    """How often each ``next_screen`` comes directly after ``screen`` in a visit.
+
+    ``events`` has ``user_pseudo_id``, ``event_timestamp`` and ``screen``, which is null
+    where no screen was viewed; such events still keep a visit going. Screens at the same
+    time are taken in code-point order, and a screen seen several times in a row is one
+    stay. A null ``screen`` is the start of a visit, a null ``next_screen`` its end.
+
+    Moves inside a span are found there, and each span hands on only its first and last
+    screen, so that a device with very many events is split by time.
+    """
+    time, screen = F.col("event_timestamp"), F.col("screen")
+    inside = Window.partitionBy("user_pseudo_id", _span(time, gap)).orderBy(time, screen)
+    seen = events.where(F.col("user_pseudo_id").isNotNull() & screen.isNotNull())
+    within_spans = seen.select(screen, F.lead(screen).over(inside).alias("next_screen")).where(screen != F.col("next_screen"))
+
+    viewed = F.when(screen.isNotNull(), F.struct(time, screen))
+    spans = _visited_spans(events, gap, F.min(viewed).alias("entry"), F.max(viewed).alias("exit"))
+    order = Window.partitionBy("user", "visit").orderBy("span")
+    ends = spans.where(F.col("entry").isNotNull()).select(
+        F.lag("exit.screen").over(order).alias("before"), F.col("entry.screen").alias("entry"),
+        F.col("exit.screen").alias("exit"), F.lead("entry.screen").over(order).isNull().alias("over"),
+    )
+
+    def move(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("screen"), end.alias("next_screen"))
+
+    arrives = F.when(~F.col("before").eqNullSafe(F.col("entry")), move(F.col("before"), F.col("entry")))
+    leaves = F.when(F.col("over"), move(F.col("exit"), F.lit(None).cast("string")))
+    between_spans = ends.select(F.inline(F.array_compact(F.array(arrives, leaves))))
+    return within_spans.unionByName(between_spans).groupBy("screen", "next_screen").agg(F.count(F.lit(1)).alias("moves"))
+
+
+def followed_searches(actions: DataFrame, outcomes: dict[str, str], within: int = VISIT_GAP_MICROS) -> DataFrame:
+    """Each search of ``actions(user, time, term, event_name)``, and which outcomes followed it.
+
+    Rows with a ``term`` are searches; equal ones are one search. ``outcomes`` gives a column
+    name for each event name. An outcome follows a search if it comes at the same time or
+    up to ``within`` microseconds later, and before the user's next later search.
+    """
+    time, is_search = F.col("time"), F.col("term").isNotNull()
+    # What follows a search lies in its own span or the next one, so each row is also sent to the span before its own.
+    sent = actions.where(F.col("user").isNotNull()).distinct().select(
+        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead")
+    )
+    latest_first = Window.partitionBy("user", _span(time, within) - F.col("ahead")).orderBy(time.desc())
+    from_now = latest_first.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    later = latest_first.rangeBetween(Window.unboundedPreceding, -1)
+    until = F.least(time + within, F.min(F.when(is_search, time)).over(later) - 1)
+    followed = [
+        F.coalesce(F.min(F.when(F.col("event_name") == F.lit(name), time)).over(from_now) <= until, F.lit(False)).alias(column)
+        for name, column in outcomes.items()
+    ]
+    return sent.select("user", "time", "term", "ahead", *followed).where(is_search & (F.col("ahead") == 0)).drop("ahead")
+
+
+def left_in_carts(actions: DataFrame, now: int, within: int, wait: int) -> DataFrame:
+    """Items that users left in their carts and should be reminded of: ``user``, ``item`` and ``last_added``.
+
+    ``actions`` has ``user``, ``item`` and the times ``added``, ``bought`` and ``reminded``, one of
+    them in each row. An item is left if it was last added at most ``within`` microseconds
+    before ``now`` and its user has bought nothing since. Users are due if they added a left
+    item last at least ``wait`` ago and weren't reminded since.
+
+    Only the latest times of each user and item are brought together, so a user has no
+    more rows there than there are items.
+    """
+    times = ("added", "bought", "reminded")
+    recent = F.coalesce(*times).between(now - within, now)
+    latest = actions.where(F.col("user").isNotNull() & recent).groupBy("user", "item").agg(*[F.max(name).alias(name) for name in times])
+    own = Window.partitionBy("user")
+
+    def not_since(event: str, time: str) -> Column:
+        return F.coalesce(F.col(event) < F.col(time), F.lit(True))
+
+    left = (
+        latest.withColumns({name: F.max(name).over(own) for name in ("bought", "reminded")})
+        .where(F.col("item").isNotNull() & F.col("added").isNotNull() & not_since("bought", "added"))
+        .withColumn("newest", F.max("added").over(own))
+    )
+    due = (F.col("newest") <= now - wait) & not_since("reminded", "newest")
+    return left.where(due).select("user", "item", F.col("added").alias("last_added"))
+
+
 def weekday_volumes(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Events per name, platform and calendar day beside the median of that weekday in the four weeks before."""
     keys = ["event_name", "platform"]

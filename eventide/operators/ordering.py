@@ -50,11 +50,11 @@ def number_rows(
     )
 
 
-def count_lower(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """``rows`` with the number of rows that have a strictly lower ``value``, so equal values get equal numbers.
+def _ranked_values(rows: DataFrame, value: str, lower: str) -> DataFrame:
+    """Each different ``value`` with its number of rows, and the number of rows that have a strictly lower one.
 
     Rows are counted for each value first. The values are split into ranges, and only
-    the sums of whole ranges are added up in one place. Values must not be null.
+    the sums of whole ranges are added up in one place.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     counts = rows.groupBy(value).agg(F.count(F.lit(1)).alias(_SIZE))
@@ -64,10 +64,30 @@ def count_lower(rows: DataFrame, value: str, name: str) -> DataFrame:
         _PART, F.coalesce(F.sum(_OFFSET).over(before), F.lit(0)).alias(_OFFSET)
     )
     in_range = Window.partitionBy(_PART).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    lower = ranged.withColumn(_LOCAL, F.coalesce(F.sum(_SIZE).over(in_range), F.lit(0)))
+    placed = ranged.withColumn(_LOCAL, F.coalesce(F.sum(_SIZE).over(in_range), F.lit(0)))
     # One row per range partition: a size bounded by the partition count.
-    found = lower.join(F.broadcast(offsets), _PART).select(value, (F.col(_LOCAL) + F.col(_OFFSET)).cast("long").alias(name))
-    return rows.join(found, value)
+    return placed.join(F.broadcast(offsets), _PART).select(
+        value, _SIZE, (F.col(_LOCAL) + F.col(_OFFSET)).cast("long").alias(lower)
+    )
+
+
+def count_lower(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """``rows`` with the number of rows that have a strictly lower ``value``, so equal values get equal numbers.
+
+    Values must not be null.
+    """
+    return rows.join(_ranked_values(rows, value, name).drop(_SIZE), value)
+
+
+def exact_median(rows: DataFrame, value: str) -> float | None:
+    """The middle ``value`` of all rows that have one, or the mean of the middle two; None without any.
+
+    However many different values there are, no task holds all of them.
+    """
+    ranked = _ranked_values(rows.where(F.col(value).isNotNull()), value, "lower")
+    total = F.lit(ranked.agg(F.coalesce(F.sum(_SIZE), F.lit(0))).first()[0])
+    middle = ranked.where((F.col("lower") <= F.floor(total / 2)) & (F.col("lower") + F.col(_SIZE) > F.floor((total - 1) / 2)))
+    return middle.agg((F.min(value) / 2 + F.max(value) / 2).cast("double")).first()[0]
 
 
 def sort_rows(rows: DataFrame, order: Sequence[Column], name: str = "place") -> DataFrame:

@@ -1211,3 +1211,76 @@ def revenue_settling(
     return daily.select("date", "final", F.inline(F.array(*rows))).select(
         "date", "hours_after", "orders", "revenue", F.col("final.orders").alias("final_orders"), F.col("final.revenue").alias("final_revenue")
     )
+
+
+def revenue_outliers(
+    spark: SparkSession, data_dir: str, start: Date = None, end: Date = None,
+    tz: str = cfg.REPORT_TIME_ZONE, times: float = 50.0,
+) -> DataFrame:
+    """Daily revenue with and without implausible amounts, as one sent a thousandfold outweighs a whole day.
+
+    An amount is suspicious if it is more than ``times`` the range's median, refunds
+    included. Those purchases are stored as the table ``suspicious_purchases`` for review.
+    """
+    purchases = _events(spark, data_dir, start, end, EXPORT_SCHEMA).where(filters.name_in(PURCHASE)).withColumn(
+        "amount", amounts.purchase_amount()
+    )
+    typical = ordering.exact_median(purchases.select(F.abs("amount").alias("size")), "size")
+    suspicious = F.coalesce(F.abs("amount") > F.lit(typical).cast("double") * times, F.lit(False))
+    sinks.write_report(purchases.where(suspicious).hint("rebalance"), "suspicious_purchases", files=None)
+
+    def revenue(amount):
+        return F.coalesce(amounts.exact_sum(amount), F.lit(0.0))
+
+    return purchases.groupBy(dates.local_date("event_timestamp", tz).alias("date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        revenue(F.col("amount")).alias("revenue"),
+        F.count_if(suspicious).alias("suspicious"),
+        revenue(F.when(~suspicious, F.col("amount"))).alias("plausible_revenue"),
+    )
+
+
+def screen_flow(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+    """Which screen follows which, where visits begin and where they end, with each move's share of its screen."""
+    viewed = F.when(filters.name_in("screen_view"), params.event_param("firebase_screen_class"))
+    events = _events(spark, data_dir, start, end).select("user_pseudo_id", "event_timestamp", viewed.alias("screen"))
+    return windows.share_within_group(journeys.screen_moves(events), "screen", "moves", "share_pct")
+
+
+def search_outcomes(spark: SparkSession, data_dir: str, start: Date = None, end: Date = None) -> DataFrame:
+    """How often users went on to view, add or buy something after searching for a term, to find gaps in the range of goods."""
+    outcomes = {"view_item": "viewed", "add_to_cart": "carted", PURCHASE: "bought"}
+    term = F.when(filters.name_in(SEARCH), text.search_key(params.event_param("search_term")))
+    actions = _named(spark, data_dir, start, end, SEARCH, *outcomes).select(
+        F.col("user_pseudo_id").alias("user"), F.col("event_timestamp").alias("time"), F.nullif(term, F.lit("")).alias("term"), "event_name"
+    )
+    searches = journeys.followed_searches(actions, outcomes)
+    nothing = ~(F.col("viewed") | F.col("carted") | F.col("bought"))
+    return searches.groupBy("term").agg(
+        F.count(F.lit(1)).alias("searches"),
+        *[F.count_if(column).alias(column) for column in outcomes.values()],
+        (F.count_if(nothing) / F.count(F.lit(1)) * 100).alias("dead_end_pct"),
+    )
+
+
+def abandoned_carts(
+    spark: SparkSession, data_dir: str, now: dt.datetime | None = None, days: int = 7, wait_hours: int = 1,
+) -> DataFrame:
+    """Who left items in the cart and hasn't bought since, with the items, to send the app's reminder.
+
+    Both exports are read as of ``now``, by default the current time. Items count for ``days``
+    days; a user is reminded ``wait_hours`` hours after adding the last one, and once only.
+    """
+    now = now or dt.datetime.now(dt.timezone.utc)
+    moment = (now - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    within = days * 24 * 3_600_000_000
+    adds, buys = filters.name_in("add_to_cart"), filters.name_in(PURCHASE)
+    reminds = filters.name_in("notification_receive") & (params.event_param("message_name") == F.lit("cart_reminder"))
+    time = F.col("event_timestamp")
+    events = _export(spark, data_dir).unionByName(_export(spark, data_dir, table=cfg.INTRADAY_TABLE))
+    actions = events.where(time.between(moment - within, moment) & (adds | buys | reminds)).select(
+        F.col("user_pseudo_id").alias("user"), F.when(adds, params.event_param("item_id")).alias("item"),
+        F.when(adds, time).alias("added"), F.when(buys, time).alias("bought"), F.when(reminds, time).alias("reminded"),
+    )
+    left = journeys.left_in_carts(actions, moment, within, wait_hours * 3_600_000_000)
+    return left.withColumnsRenamed({"user": "user_pseudo_id", "item": "item_id"})
