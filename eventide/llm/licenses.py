@@ -201,8 +201,9 @@ def find_licenses(
     text = F.coalesce(F.col(text_col), F.lit(""))
     whole = docs.select(F.col(id_col).alias("id"), F.sha2(canonical(text), 256).alias("digest"))
     lines = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), F.explode(F.split(text, "\n")).alias("line"))
+    # Lines without a letter or digit match nothing, and a corpus has very many of them.
     notices = (
-        lines.select("doc", F.sha2(canonical(F.col("line")), 256).alias("digest"))
+        lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select("doc", F.sha2(canonical(F.col("line")), 256).alias("digest"))
         .join(digests, "digest").groupBy("doc").agg(F.sort_array(F.collect_set("license")).alias("notices"))
         .select(F.col("doc.id").alias("noticed"), "notices")
     )
