@@ -8,6 +8,7 @@ says otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -113,16 +114,20 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "fingerprint", F.col("component").alias("component_id"))
 
 
-def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
-    """The training shard of each document and its place there; shards have near-equal bytes."""
+def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS, maps: str | None = None) -> DataFrame:
+    """The training shard of each document and its place there; shards have near-equal bytes.
+
+    The map of slots to shards is kept in the folder ``maps``, by default one for each ``data_dir``
+    in the shared folder. Later runs edit it, so documents move only as far as the sizes ask for it.
+    """
+    maps = maps or f"{shared_dir(spark)}/eventide/shard_maps/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
     text = F.coalesce(F.col("text"), F.lit(""))
     records = read(spark, data_dir, "documents").select(
         "doc_id", (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     )
     totals = sharding.slot_totals(records, "size", "doc_id")
-    table = sharding.map_table(spark, totals, sharding.balanced_map(totals, shards))
-    stored = sharding.save_map(table, f"{shared_dir(spark)}/eventide/shard_maps/{uuid.uuid4().hex}", version=1)
-    placed = sharding.assign_shards(records, stored, "doc_id", ["text_crc32", "size"])
+    slot_map = sharding.update_map(spark, totals, shards, maps)
+    placed = sharding.assign_shards(records, slot_map, "doc_id", ["text_crc32", "size"])
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "placed.shard", F.col("placed.place").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),

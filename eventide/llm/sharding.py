@@ -13,6 +13,8 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.sources.storage import list_names
+
 SLOTS = 16_384
 MAP_SCHEMA = "slot int, shard int, rows long, bytes long, first long"
 
@@ -97,6 +99,33 @@ def load_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{folder.rstrip('/')}/version={version}")
 
 
+def newest_version(spark: SparkSession, folder: str) -> int | None:
+    """The highest version of the map that was stored completely; None if there is none."""
+    complete = [name for name in list_names(spark, folder) if "_SUCCESS" in list_names(spark, f"{folder}/{name}")]
+    return max((int(name.removeprefix("version=")) for name in complete), default=None)
+
+
+def update_map(spark: SparkSession, totals: list[tuple[int, int, int]], shards: int, folder: str) -> DataFrame:
+    """The newest map in ``folder``, edited for the records' present sizes and number of shards.
+
+    The edited map is stored as the next version; without any change the newest one stays.
+    The first map is made from the sizes alone.
+    """
+    folder = folder.rstrip("/")
+    newest = newest_version(spark, folder)
+    if newest is None:
+        placed = balanced_map(totals, shards)
+    else:
+        stored = load_map(spark, folder, newest)
+        old = {row["slot"]: row["shard"] for row in stored.collect()}
+        placed = rebalanced_map(totals, old, shards)
+    table = map_table(spark, totals, placed)
+    if newest is not None and not table.exceptAll(stored).count() and len(old) == len(placed):
+        return stored
+    taken = [int(name.removeprefix("version=")) for name in list_names(spark, folder)]
+    return save_map(table, folder, max(taken, default=0) + 1)
+
+
 def assign_shards(
     records: DataFrame, slot_map: DataFrame, id_col: str, order: list[str], slots: int = SLOTS, out: str = "placed"
 ) -> DataFrame:

@@ -31,6 +31,17 @@ def test_rebalancing_moves_few_slots():
     assert set(fewer.values()) == set(range(9)) and fewer.keys() == old.keys()
 
 
+def test_later_runs_edit_the_stored_map(spark, tables, tmp_path):
+    def placed(shards):
+        return {r["doc_id"]: (r["shard"], r["slot"]) for r in jobs.document_shards(spark, tables, shards, str(tmp_path)).collect()}
+
+    first, again, grown = placed(4), placed(4), placed(5)
+    assert again == first and sharding.newest_version(spark, str(tmp_path)) == 2
+    moved = [doc for doc in first if first[doc][0] != grown[doc][0]]
+    assert len(moved) < len(first) / 3 and {grown[doc][0] for doc in moved} >= {4}
+    assert len(set(grown.values())) == len(first)
+
+
 def test_versions_are_kept_and_odd_rows_are_placed(spark, tmp_path):
     rows = [(None, 5), (None, None), (1, 3), (1, 3), (2, 0)]
     records = spark.createDataFrame(rows, "id long, size long").withColumn("slot", F.lit("own")).withColumn("placed", F.lit(0))
