@@ -23,6 +23,8 @@ UNLABELLED_SAMPLE = 12_000
 #: Signs are hashed into this many places; the most telling ones are kept.
 PLACES = 1 << 20
 KEPT_SIGNS = 4_000
+#: A sign is telling if toxic texts account for at least this share of the texts that hold it.
+LEAST_SHARE = 0.8
 #: Beginnings of words, in bytes, that count as signs besides the whole word.
 STEMS = (4, 5, 6, 7, 8)
 _WORD_BYTES = bytes(x if x >= 0x80 or chr(x).isalnum() else 0x20 for x in range(256))
@@ -80,7 +82,7 @@ def fit(found: list[np.ndarray], toxic: np.ndarray, prior: float, rounds: int =
         (in_toxic if is_toxic else in_other)[own] += 1
     expected = (in_other + 1) / (n_other + 2)
     surplus = (in_toxic / n_toxic - expected) / np.sqrt(expected * (1 - expected) / n_toxic)
-    telling = (in_toxic >= 5) & (surplus > 4) & (prior * in_toxic / n_toxic > 0.6 * (in_other + 1) / n_other)
+    telling = (in_toxic >= 5) & (surplus > 4) & (prior * in_toxic / n_toxic > LEAST_SHARE * (in_other + 1) / n_other)
     places = np.flatnonzero(telling)
     places = np.sort(places[np.argsort(-surplus[places], kind="stable")[:KEPT_SIGNS]])
     column = np.full(PLACES, -1)

@@ -142,5 +142,5 @@ def test_broken_markup_and_odd_pages(spark):
       <div class="comments"><p>Great post, thanks</p></div></article><footer>&copy; me</footer>"""
     pages = spark.createDataFrame([(1, html), (2, None), (3, ""), (4, "<"), (5, "<nav><a href=x>Home</a></nav>")], "page_id long, html string")
     out = {r["page_id"]: r["main_text"] for r in extract_main_text(pages.withColumn("main_text", F.lit(1))).collect()}
-    assert out == {1: "Café & bar First line Second line one two", 2: "", 3: "", 4: out[4], 5: ""}
+    assert out == {1: "Café & bar First line Second line one two", 2: "", 3: "", 4: "<", 5: ""}
     assert extract_main_text(pages.limit(0)).count() == 0
