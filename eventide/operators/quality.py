@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.dates import local_date
+from eventide.sources.storage import ensure_checkpoint_dir
+
+#: Row hashes, 8 bytes each, that are sent to every executor at most.
+MOST_SHARED_HASHES = 4_000_000
 
 
 def repeated_param_keys(events: DataFrame) -> DataFrame:
@@ -58,17 +62,35 @@ def shard_date_mismatch(events: DataFrame, tz: str) -> DataFrame:
     )
 
 
+def split_by_copies(export: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely have no copy, and all others, which may have one.
+
+    Equal rows have equal hashes, so only the hashes of all rows are shuffled. Those
+    that several rows share go to every executor, and whole rows need to be compared
+    only among these. If a large part of the export is repeated, all rows are.
+    """
+    ensure_checkpoint_dir(export.sparkSession)
+    hashed = export.withColumn("_hash", F.xxhash64(*export.columns))
+    shared = hashed.groupBy("_hash").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("_hash").checkpoint()
+    if shared.count() > MOST_SHARED_HASHES:
+        return export.where(F.lit(False)), export
+    few = F.broadcast(shared)
+    return hashed.join(few, "_hash", "left_anti").drop("_hash"), hashed.join(few, "_hash", "left_semi").drop("_hash")
+
+
 def duplicate_events(export: DataFrame) -> DataFrame:
     """Per shard: stored rows, distinct rows and the repeats between them.
 
     Rows are compared on every column, nested values included; Spark's
-    grouping treats NULL as equal to NULL and NaN as equal to NaN. The first
-    aggregate combines copies inside each task before the shuffle, so a row
-    repeated many times costs one shuffled row per task.
+    grouping treats NULL as equal to NULL and NaN as equal to NaN. Only rows
+    whose hash occurs again are shuffled, and copies are combined inside each
+    task first, so a row repeated many times costs one shuffled row per task.
     """
-    copies = export.groupBy(*export.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_shard = copies.groupBy("shard_date").agg(
-        F.sum("_copies").cast("long").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+    _, others = split_by_copies(export)
+    copies = others.groupBy(*export.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    stored = export.select("shard_date", F.lit(1).alias("_rows"), F.lit(0).alias("_repeats"))
+    repeated = copies.select("shard_date", F.lit(0).alias("_rows"), (F.col("_copies") - 1).alias("_repeats"))
+    per_shard = stored.unionByName(repeated).groupBy("shard_date").agg(
+        F.sum("_rows").alias("row_count"), F.sum("_repeats").alias("repeats")
     )
-    return per_shard.withColumn("repeats", F.col("row_count") - F.col("distinct_rows"))
+    return per_shard.select("shard_date", "row_count", (F.col("row_count") - F.col("repeats")).alias("distinct_rows"), "repeats")

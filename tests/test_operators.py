@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import aggregates, filters, joins, ordering, quality, sets, windows
@@ -111,6 +112,22 @@ def test_duplicate_events_compare_nested_values_and_nan(spark):
     assert got == [(dt.date(2020, 6, 1), 3, 2, 1), (dt.date(2020, 6, 2), 1, 1, 0)]
 
 
+@pytest.mark.parametrize("most", [quality.MOST_SHARED_HASHES, 0])
+def test_only_rows_that_may_have_a_copy_are_compared(spark, monkeypatch, most):
+    monkeypatch.setattr(quality, "MOST_SHARED_HASHES", most)
+    rows = [
+        event(1, 1, 1, "zero", None, "u", [param("v", double=0.0)]),
+        event(1, 1, 1, "zero", None, "u", [param("v", double=-0.0)]),
+        event(1, 1, 1, "once", None, "u", [param("v", double=1.0)]),
+        event(2, 2, 1, "once", None, "u", None),
+    ]
+    export = events_frame(spark, rows)
+    single, others = quality.split_by_copies(export)
+    assert [single.count(), others.count()] == ([2, 2] if most else [0, 4])
+    got = sorted(tuple(r) for r in quality.duplicate_events(export).collect())
+    assert got == [(dt.date(2020, 6, 1), 3, 2, 1), (dt.date(2020, 6, 2), 1, 1, 0)]
+
+
 def test_shard_date_mismatch(spark):
     rows = [event(3, 2, 20, "a", None, None), event(3, 3, 1, "a", None, None), event(3, 3, 17, "a", None, None)]
     got = [tuple(r) for r in quality.shard_date_mismatch(events_frame(spark, rows), "Asia/Taipei").collect()]
