@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from eventide.functions.dates import local_date
+from eventide.operators.quality import split_by_copies
 from eventide.schema import EXPORT_SCHEMA
 from eventide.sources.reports import report_path, write_report
 
@@ -39,10 +40,13 @@ def route(tz: str) -> Column:
 def clean_event_log(export: DataFrame, tz: str, root: str | None = None) -> DataFrame:
     """Store the clean events and those set aside; how many rows of each shard went where.
 
-    Rows equal in every column are one event. Copies are dropped in each task before
-    the shuffle, and files are then dealt by shard; a large shard is written by several tasks.
+    Rows equal in every column are one event. Rows without a copy are written by the task
+    that reads them, so an export stored by shard gives few files for each shard. The others
+    are compared, then dealt by shard; a large shard is written by several tasks.
     """
-    events = export.distinct().withColumn("reason", route(tz)).hint("rebalance", "reason", "shard_date")
+    single, others = split_by_copies(export)
+    compared = others.distinct().withColumn("reason", route(tz)).hint("rebalance", "reason", "shard_date")
+    events = single.withColumn("reason", route(tz)).unionByName(compared)
     routed = write_report(events, EVENT_LOG, root, files=None, partition_by=("reason", "shard_date"))
 
     def events_with(reason: str) -> Column:

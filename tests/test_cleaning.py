@@ -37,3 +37,12 @@ def test_cleaning_twice_removes_nothing(spark, odd, tmp_path):
     assert sorted((r["shard_date"], r["stored"], 0, 0, 0, r["clean"]) for r in again) == sorted(map(tuple, again))
     assert all(r["stored"] == r["clean"] for r in again)
     assert cleaning.read_clean_events(spark, root).exceptAll(clean).isEmpty()
+
+
+def test_rows_without_a_copy_are_stored_by_the_task_that_reads_them(spark, tmp_path):
+    events = [event(5, 5, 1, f"event {n}", "IOS", "u") for n in range(40)]
+    export = spark.createDataFrame([(*row, *[None] * 6) for row in events], EXPORT_SCHEMA).coalesce(1)
+    cleaning.clean_event_log(export, "Asia/Taipei", str(tmp_path))
+    stored = cleaning.read_clean_events(spark, str(tmp_path))
+    # A shuffle would have mixed the rows.
+    assert [r["event_name"] for r in stored.collect()] == [f"event {n}" for n in range(40)]
