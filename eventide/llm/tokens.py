@@ -14,14 +14,13 @@ import re
 import sys
 import unicodedata
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +30,13 @@ from eventide.sources.storage import ensure_checkpoint_dir, shared_dir
 #: Words in the lexicon, and the longest of them in bytes.
 LEXICON_WORDS = 100_000
 LEXICON_BYTES = 64
-#: About so many documents, drawn at random, are read to choose them.
-LEXICON_SAMPLE = 30_000
-#: Words or pieces whose ids a worker remembers, and the most characters that they may have together.
-_REMEMBERED = 500_000
-_REMEMBERED_CHARS = 16_000_000
+#: Pieces of text whose ids a worker remembers, and the most characters that they may have together.
+_REMEMBERED = 200_000
+_REMEMBERED_CHARS = 4_000_000
 #: Characters of text that are split into words at a time.
 _AT_ONCE = 1_000_000
-#: Characters of text after which a task hands on its word counts.
-_COUNTED_CHARS = 64_000_000
+#: Rows that are taken out of a batch at a time.
+_ROWS_AT_ONCE = 500
 #: Words longer than this many bytes are merged one at a time.
 _LONG = 1_024
 #: White space, as the split pattern counts it.
@@ -75,20 +72,22 @@ def _category(letter: str) -> str:
     return "".join(ranges) + _NEWER[letter]
 
 
-def _splitter(letters: str, numbers: str) -> re.Pattern:
+def _splitter(letters: str, numbers: str) -> str:
     """Words of byte-level BPE: contractions, letters, numbers or signs after at most one space, and blanks."""
-    return re.compile(
+    return (
         rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{_BLANKS}{letters}{numbers}]+"
         rf"|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+"
     )
 
 
-_ASCII = _splitter("A-Za-z", "0-9")
+_ASCII = re.compile(_splitter("A-Za-z", "0-9"))
+#: The same pattern for Spark's own functions, which know all letters and numbers by class.
+_SQL_WORDS = _splitter(r"\p{L}", r"\p{N}")
 
 
 @cache
 def _unicode() -> re.Pattern:
-    return _splitter(_category("L"), _category("N"))
+    return re.compile(_splitter(_category("L"), _category("N")))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -296,7 +295,13 @@ def cut_at_spaces(text: str) -> tuple[str, list[str]]:
     return first, pieces
 
 
-def in_pieces(texts: pd.Series) -> Iterator[list[str]]:
+def few_rows(batch: pa.Array) -> Iterator[list]:
+    """The batch's values, some rows at a time, so that Python never holds a copy of the whole batch."""
+    for start in range(0, max(len(batch), 1), _ROWS_AT_ONCE):
+        yield batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
+def in_pieces(texts: list[str | None]) -> Iterator[list[str]]:
     """The texts in order, a few at a time, so that a batch's words are never all in memory; null is empty."""
     piece, size = [], 0
     for text in texts:
@@ -314,16 +319,15 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon):
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        #: Packed ids of words, and of pieces that follow a space.
-        self.words: dict[str, bytes] = {}
+        #: Packed ids of pieces that follow a space; only those made of the lexicon's words are worth remembering.
         self.pieces: dict[str, bytes] = {}
         self.chars = 0
         names = sorted(map(re.escape, vocabulary.special), key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(names)})") if names else None
         self.special_ids = {token: place.to_bytes(4, "little") for token, place in vocabulary.special.items()}
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the packed ids of new words: from the lexicon, or merged where it lacks the word."""
+    def _pack(self, words: list[str]) -> tuple[dict[str, bytes], set[str]]:
+        """The packed ids of words, and the words that the lexicon lacks, which are merged."""
         raw = [word.encode("utf-8") for word in words]
         ids = self.lexicon.find(raw)
         rare = [place for place, own in enumerate(ids) if own is None]
@@ -331,16 +335,13 @@ class Encoder:
             ids[place] = own
         sizes = list(accumulate(map(len, ids), initial=0))
         packed = np.fromiter(chain.from_iterable(ids), dtype="<u4", count=sizes[-1]).tobytes()
-        self.words.update((word, packed[4 * a : 4 * b]) for word, a, b in zip(words, sizes, sizes[1:]))
-        self.chars += sum(map(len, words))
+        return {word: packed[4 * a : 4 * b] for word, a, b in zip(words, sizes, sizes[1:])}, {words[place] for place in rare}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text; special tokens written in a text become their ids."""
-        if len(self.words) > _REMEMBERED or len(self.pieces) > _REMEMBERED or self.chars > _REMEMBERED_CHARS:
-            self.words.clear()
+        if len(self.pieces) > _REMEMBERED or self.chars > _REMEMBERED_CHARS:
             self.pieces.clear()
             self.chars = 0
-        self.words.update(self.special_ids)
         # For each text, its parts as words up to the first space and the pieces after it.
         cuts: list[list[tuple[list[str], list[str]]]] = []
         for text in texts:
@@ -353,15 +354,22 @@ class Encoder:
         for first, pieces in chain.from_iterable(cuts):
             words.update(first)
             new.update(pieces)
-        split = {piece: split_words(" " + piece) for piece in new.difference(self.pieces)}
-        words.update(*split.values())
-        self._learn(list(words.difference(self.words)))
-        of_word, of_piece = self.words.__getitem__, self.pieces.__getitem__
+        # Letters alone are one word.
+        split = {x: [" " + x] if x.isalpha() else split_words(" " + x) for x in new.difference(self.pieces)}
+        words.update(chain.from_iterable(split.values()))
+        packed, rare = self._pack(list(words.difference(self.special_ids)))
+        packed |= self.special_ids
+        of_word, of_piece = packed.__getitem__, self.pieces.__getitem__
         self.pieces.update((piece, b"".join(map(of_word, own))) for piece, own in split.items())
-        self.chars += sum(map(len, split))
-        return [
+        encoded = [
             b"".join([x for first, pieces in parts for x in (*map(of_word, first), *map(of_piece, pieces))]) for parts in cuts
         ]
+        for piece, own in split.items():
+            if rare.isdisjoint(own):
+                self.chars += len(piece)
+            else:
+                del self.pieces[piece]
+        return encoded
 
 
 def _vocabulary_text(spark: SparkSession, path: str) -> str:
@@ -370,42 +378,18 @@ def _vocabulary_text(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
-def frequent_words(docs: DataFrame, text_col: str, count: int = LEXICON_WORDS, sample: int = LEXICON_SAMPLE) -> list[bytes]:
-    """The most frequent words of about ``sample`` documents, at most ``count``.
-
-    They only make encoding faster: words that the lexicon lacks are merged, with the same ids.
+def frequent_words(docs: DataFrame, text_col: str, count: int = LEXICON_WORDS) -> list[bytes]:
+    """The most frequent words of all texts, at most ``count``.
 
     Words are counted in steps of a fifth of their frequency. The last step that
     would exceed ``count`` is left out whole, so that only chosen words reach the driver.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-
-    def counted(firsts: Counter[str], pieces: Counter[str]) -> pd.DataFrame:
-        for piece, times in pieces.items():
-            for word in split_words(" " + piece):
-                firsts[word] += times
-        return pd.DataFrame({"word": list(firsts), "n": list(firsts.values())})
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        firsts, found, chars = Counter(), Counter(), 0
-        for batch in batches:
-            for text in batch["text"]:
-                first, pieces = cut_at_spaces(text)
-                firsts.update(split_words(first))
-                found.update(pieces)
-                chars += len(text)
-                if len(firsts) + len(found) > _REMEMBERED or chars > _COUNTED_CHARS:
-                    yield counted(firsts, found)
-                    firsts, found, chars = Counter(), Counter(), 0
-        if firsts or found:
-            yield counted(firsts, found)
-
     words = (
-        docs.sample(min(1.0, sample / max(docs.count(), 1)), seed=1).select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        .mapInPandas(tally, "word string, n long")
+        docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(_SQL_WORDS), F.lit(0))).alias("word"))
         .where(F.octet_length("word") <= LEXICON_BYTES)
         .groupBy("word")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count("*").alias("n"))
         .where(F.col("n") > 1)
         .select("word", F.floor(F.log(1.2, "n")).alias("step"))
         .checkpoint()
@@ -459,14 +443,14 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text", out: str = "
     lexicon = compile_lexicon(frequent_words(docs, text_col), Vocabulary(text))
     name, shared = _share_lexicon(spark, lexicon), spark.sparkContext.broadcast(text)
 
-    @F.pandas_udf("n_tokens long, tokens binary")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("n_tokens long, tokens binary")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(name, shared.value)
-        for texts in batches:
+        for texts in chain.from_iterable(map(few_rows, batches)):
             for piece in in_pieces(texts):
                 packed = encoder.encode(piece)
-                sizes = pd.Series([len(x) // 4 for x in packed], dtype="int64")
-                yield pd.DataFrame({"n_tokens": sizes, "tokens": pd.Series(packed, dtype=object)})
+                sizes = pa.array([len(x) // 4 for x in packed], pa.int64())
+                yield pa.StructArray.from_arrays([sizes, pa.array(packed, pa.binary())], ["n_tokens", "tokens"])
 
     return docs.withColumn(out, encoded(F.col(text_col)))
 
@@ -480,14 +464,15 @@ def decode(docs: DataFrame, tokenizer: str, tokens_col: str, out: str = "decoded
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(Vocabulary(_vocabulary_text(spark, tokenizer)).tokens)
 
-    @F.pandas_udf("string")
-    def decoded(packed: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = shared.value
 
         def text(content: bytes | None) -> str:
             ids = np.frombuffer(content or b"", dtype="<u4")
             return b"".join(map(tokens.__getitem__, ids[ids < len(tokens)].tolist())).decode("utf-8", "replace")
 
-        return packed.map(text)
+        for packed in chain.from_iterable(map(few_rows, batches)):
+            yield pa.array(map(text, packed), pa.string())
 
     return docs.withColumn(out, decoded(F.col(tokens_col)))

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,6 +61,14 @@ def test_pieces_between_spaces_hold_the_words_of_the_text():
         assert words == tokens.split_words(text)
 
 
+def test_frequent_words_are_counted_in_all_texts(spark, documents):
+    counts = Counter(word for text in ODD_TEXTS for word in tokens.split_words(text or "") if len(word.encode()) <= tokens.LEXICON_BYTES)
+    assert set(tokens.frequent_words(documents(ODD_TEXTS), "text")) == {word.encode() for word, n in counts.items() if n > 1}
+    # Each number stands in two of the 60,000 texts only, so none may be left unread.
+    texts = spark.range(60_000).selectExpr("string(id % 30000) AS text")
+    assert len(tokens.frequent_words(texts, "text")) == 30_000
+
+
 def test_lexicon_holds_its_words_and_shares_their_endings():
     with open(jobs.default_tokenizer(), encoding="utf-8") as file:
         vocabulary = tokens.Vocabulary(file.read())
