@@ -52,10 +52,11 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Classifi
     """The classifier learned from labelled toxic and unlabelled documents that aren't held out."""
     known = labels.where(F.col("toxic").isNotNull() & ~is_held_out()).select("doc_id", "toxic")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    ids = documents.where(~is_held_out()).select("doc_id")
+    learnable = documents.where(~is_held_out())
+    ids = learnable.select("doc_id")
     toxic = ids.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
     unlabelled = ids.join(labels.where("toxic is not null").select("doc_id"), "doc_id", "left_anti")
-    return toxicity.train(toxic, unlabelled, prior, texts=documents)
+    return toxicity.train(toxic, unlabelled, prior, texts=learnable)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,24 @@ def test_toxicity_without_examples_and_of_odd_rows(spark, documents):
     assert toxicity.score(empty, toxicity.train(empty, empty, 0.0)).count() == 0
 
 
+def test_toxicity_is_learned_from_all_texts(spark):
+    # Each number stands in eight of the 8,000 toxic texts only, so most would be missed if half of them were left out.
+    toxic = spark.range(8_000).selectExpr("id AS doc_id", "lpad(string(id % 1000), 3, '0') AS text")
+    model = toxicity.train(toxic, spark.range(20_000).selectExpr("id AS doc_id", "'other words' AS text"), prior=0.1)
+    assert set(model.places.tolist()) == {x for number in range(1000) for x in toxicity.signs(b"%03d" % number)}
+
+
+def test_toxicity_model_is_the_same_however_texts_are_spread(spark):
+    draw = np.random.default_rng(0)
+    parts = [(np.repeat(np.arange(50), 2), draw.integers(0, 6, 100), *draw.integers(0, 9, (2, 50)).astype(float)) for _ in range(3)]
+    whole = tuple(np.concatenate(x) for x in zip(*[(own[0] + 50 * place, *own[1:]) for place, own in enumerate(parts)]))
+    in_toxic = np.bincount(whole[1], whole[2][whole[0]], 6)
+    known = in_toxic, int(whole[2].sum()), int(whole[3].sum()), 0.2
+    spread = toxicity.fit(spark.sparkContext.parallelize(parts, 3), *known, rounds=20)
+    single = toxicity.fit(spark.sparkContext.parallelize([whole], 1), *known, rounds=20)
+    assert np.allclose(np.r_[spread], np.r_[single]) and np.any(single[0] > 0)
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark):
     rows = labelled(spark, f"{data_root()}/sf0.01", jobs.document_quality, "quality").select("quality", "predicted").collect()
     assert np.mean([r["quality"] == r["predicted"] for r in rows]) > 0.97
