@@ -45,19 +45,9 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(runs.min(axis=1)).view(np.int64)
 
 
-def _fingerprints(windows: list[int]):
-    """Column function: the kept hashes of a text for each window length."""
-
-    @F.pandas_udf("array<long>")
-    def kept(texts: pd.Series) -> pd.Series:
-        hashes = []
-        for text in texts:
-            found = words(text)
-            coded = np.fromiter(map(xxhash.xxh64_intdigest, found), dtype=np.uint64, count=len(found))
-            hashes.append(np.concatenate([winnow(coded, window) for window in windows]))
-        return pd.Series(hashes)
-
-    return kept
+def _word_hashes(text: str | None) -> np.ndarray:
+    found = words(text)
+    return np.fromiter(map(xxhash.xxh64_intdigest, found), dtype=np.uint64, count=len(found))
 
 
 def _windows(found: list[bytes], size: int) -> Iterator[bytes]:
@@ -112,33 +102,33 @@ def find_contamination(
     their own text. A column already named ``out`` is replaced.
     """
 
-    @F.pandas_udf("int")
-    def word_count(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(words(text)) for text in texts], dtype="int32")
+    # Spark may compute a deterministic function once more to filter by its result. Each copy takes
+    # a Python process of its own in every task, and reads all texts again.
+    @F.pandas_udf("window int, kept array<long>")
+    def of_item(texts: pd.Series) -> pd.DataFrame:
+        hashes = [_word_hashes(text) for text in texts]
+        sizes = [max(1, min(len(own), window)) for own in hashes]
+        return pd.DataFrame({"window": sizes, "kept": [winnow(own, size) for own, size in zip(hashes, sizes)]})
+
+    @F.pandas_udf("array<long>")
+    def of_text(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.concatenate([winnow(own, size) for size in windows]) for own in map(_word_hashes, texts)])
 
-    items = (
+    known = (
         benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("item_text"))
         .distinct()
-        .withColumn("window", F.least(word_count("item_text"), F.lit(window)))
-        .where(F.col("window") > 0)
+        .withColumn("marks", of_item.asNondeterministic()("item_text"))
+        .select("item", "item_text", "marks.window", F.explode("marks.kept").alias("hash"))
     )
     # At most `window` different lengths.
-    windows = sorted(row["window"] for row in items.select("window").distinct().collect())
-    marks = [
-        items.where(F.col("window") == size)
-        .withColumn("kept", _fingerprints([size])("item_text"))
-        .select("item", "item_text", "window", F.explode("kept").alias("hash"))
-        for size in windows
-    ]
+    counts = {row["window"]: row["count"] for row in known.groupBy("window").count().collect()}
+    windows = sorted(counts)
     doc, seeds = free_name(docs, "seeded"), free_name(docs, "seeds")
-    if marks:
-        known = marks[0]
-        for more in marks[1:]:
-            known = known.unionByName(more)
-        if known.count() <= broadcast_rows:
+    if windows:
+        if sum(counts.values()) <= broadcast_rows:
             known = F.broadcast(known)
         found = (
-            docs.select(F.col(id_col).alias(doc), _fingerprints(windows)(F.col(text_col)).alias("kept"))
+            docs.select(F.col(id_col).alias(doc), of_text.asNondeterministic()(F.col(text_col)).alias("kept"))
             .select(doc, F.explode("kept").alias("hash"))
             .join(known, "hash")
             .select(doc, "item", "item_text", "window")

@@ -2,7 +2,7 @@ import hashlib
 import random
 import re
 
-from eventide.llm import jobs
+from eventide.llm import decontamination, jobs
 from eventide.llm.decontamination import find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -78,3 +78,18 @@ def test_long_runs_of_one_word(spark, documents):
     assert (out[0]["n_words"], out[0]["n_hit"], out[0]["items"]) == (20_002, 20_000, ["1"])
     assert [tuple(x) for x in out[0]["spans"]] == [(0, 20_000)] and out[1]["n_hit"] == 0
     assert time.monotonic() - began < 60
+
+
+def test_each_text_is_fingerprinted_once(spark, documents, monkeypatch):
+    """Doing it again to filter by the result would double the Python processes of every task."""
+    calls, winnow = spark.sparkContext.accumulator(0), decontamination.winnow
+
+    def counted(hashes, window):
+        calls.add(int(len(hashes) == 12))
+        return winnow(hashes, window)
+
+    monkeypatch.setattr(decontamination, "winnow", counted)
+    benchmark = spark.createDataFrame([(1, "a b c d e f g h i j")], "item_id long, text string")
+    docs = documents([f"a b c d e f g h i j k {i}" for i in range(20)])
+    assert find_contamination(docs, benchmark).where("contamination.n_hit = 10").count() == 20
+    assert calls.value == 20
